@@ -23,8 +23,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -39,7 +43,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in pdf[list(cols)].itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NaT) else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 

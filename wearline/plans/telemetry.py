@@ -11,8 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.functions.columns import bucket_of, null_ratio
 from wearline.operators.features import feature_table, with_targets
-from wearline.operators.life import distinct_readings, lifespan_mart as mart_rows
+from wearline.operators.life import distinct_readings, engine_lifespans as engine_life
+from wearline.operators.life import lifespan_mart as mart_rows
 from wearline.sources.tables import read_table, save_table
 from wearline.spec import DEFAULT_SPEC, MEASURES, TelemetrySpec
 
@@ -85,3 +87,100 @@ def fleet_counts(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAU
         F.count_distinct("engine_id").alias("engine_ids"),
         F.count_distinct("source").alias("sources"),
     )
+
+
+def engine_lifespans(spark: SparkSession, data_dir: str,
+                     spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Each engine's lifespan (largest cycle), its stratification bucket and its readings."""
+    life = lifespans(readings(spark, data_dir, spec), spec)
+    return life.select(*spec.keys, "lifespan", "lifespan_bucket", "readings")
+
+
+def lifespans(distinct: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Per-engine lifespan, bucket and reading count over distinct readings."""
+    return engine_life(distinct, spec).withColumn(
+        "lifespan_bucket", bucket_of(F.col("lifespan"), spec.buckets))
+
+
+def label_distribution(spark: SparkSession, data_dir: str,
+                       spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Positive readings per tandem target, as a count and a share of all readings."""
+    labelled = labelled_features(spark, data_dir, spec)
+    counts = labelled.agg(F.count(F.lit(1)).alias("total"),
+                          *[F.sum(label).alias(label) for label in spec.labels])
+    rows = F.array(*[F.struct(F.lit(label).alias("target"), F.col(label).cast("bigint").alias("positives"))
+                     for label in spec.labels])
+    return counts.select("total", F.inline(rows)).select(
+        "target", "positives", "total", (F.lit(100.0) * F.col("positives") / F.col("total")).alias("positive_pct"))
+
+
+def class_weight(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Positive-class weight per target: negatives divided by positives (NULL without positives)."""
+    return class_weights(labelled_features(spark, data_dir, spec), spec.labels)
+
+
+def class_weights(labelled: DataFrame, labels) -> DataFrame:
+    counts = labelled.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(label).alias(label) for label in labels])
+    rows = F.array(*[F.struct(F.lit(label).alias("target"), F.col(label).cast("bigint").alias("positives"))
+                     for label in labels])
+    out = counts.select("_n", F.inline(rows)).withColumn("negatives", F.col("_n") - F.col("positives"))
+    return out.select("target", "positives", "negatives",
+                      null_ratio(F.col("negatives"), F.col("positives")).alias("pos_weight"))
+
+
+def engine_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engine ids found under two or more sources, with their distinct readings."""
+    return (telemetry(spark, data_dir).groupBy("engine_id")
+            .agg(F.count_distinct("source").alias("sources"),
+                 F.count_distinct("reading_id").alias("readings"))
+            .filter(F.col("sources") >= 2))
+
+
+def duplicate_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engine cycles delivered more than once: repeated copies or corrected readings."""
+    return (telemetry(spark, data_dir).groupBy("source", "engine_id", "cycle")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("reading_id").alias("readings"))
+            .filter(F.col("rows") > 1)
+            .withColumn("corrected", F.col("readings") > 1))
+
+
+def merged_id_rul_drift(spark: SparkSession, data_dir: str,
+                        spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """How much an id-only engine key inflates each engine's failure cycle (and so its RUL).
+
+    The per-id maximum is an aggregate of the small per-engine table, joined back on the id.
+    """
+    own = engine_life(readings(spark, data_dir, spec), spec).select(
+        *spec.keys, F.col("lifespan").alias("own_max_cycle"), "readings")
+    merged = own.groupBy("engine_id").agg(F.max("own_max_cycle").alias("merged_max_cycle"))
+    return (own.join(merged, "engine_id")
+            .filter(F.col("merged_max_cycle") > F.col("own_max_cycle"))
+            .select(*spec.keys, "own_max_cycle", "merged_max_cycle", "readings",
+                    (F.col("merged_max_cycle") - F.col("own_max_cycle")).alias("rul_inflation")))
+
+
+UNDERSAMPLE_RATIOS = (1, 3, 6, 8, 10)
+
+
+def resample_summary(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC,
+                     label: str = "critical_action") -> DataFrame:
+    """Training-set size and class counts each imbalance strategy yields, and feasibility."""
+    labelled = labelled_features(spark, data_dir, spec)
+    pn = labelled.agg(F.sum(label).cast("bigint").alias("p"),
+                      (F.count(F.lit(1)) - F.sum(label)).cast("bigint").alias("n"))
+    p, n = F.col("p"), F.col("n")
+    plans = [F.struct(F.lit("unweighted").alias("strategy"), F.lit(None).cast("int").alias("ratio"),
+                      p.alias("positives"), n.alias("negatives"), F.lit(True).alias("feasible")),
+             F.struct(F.lit("smote").alias("strategy"), F.lit(None).cast("int").alias("ratio"),
+                      F.greatest(p, n).alias("positives"), n.alias("negatives"), F.lit(True).alias("feasible"))]
+    for r in UNDERSAMPLE_RATIOS:
+        ok = F.lit(r) * p <= n
+        plans.append(F.struct(F.lit("undersample").alias("strategy"), F.lit(r).cast("int").alias("ratio"),
+                              F.when(ok, p).alias("positives"), F.when(ok, F.lit(r) * p).alias("negatives"),
+                              ok.alias("feasible")))
+    out = pn.select(F.inline(F.array(*plans)))
+    return out.select("strategy", "ratio", "positives", "negatives",
+                      (F.col("positives") + F.col("negatives")).alias("total"),
+                      F.when(F.col("positives") != 0, F.expr("negatives div positives"))
+                      .cast("bigint").alias("neg_per_pos"),
+                      "feasible")

@@ -24,7 +24,8 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 def save_table(df: DataFrame, namespace: str, name: str, *,
                range_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-               fmt: str = "parquet") -> DataFrame:
+               partition_by: Sequence[str] = (), fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
     """Fully replaces table ``namespace.name`` with ``df`` and returns the stored table.
 
     The table lives in the workspace and is registered in the session catalog, so a
@@ -39,9 +40,10 @@ def save_table(df: DataFrame, namespace: str, name: str, *,
         out = out.repartitionByRange(*range_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    (out.write.format(fmt).mode("overwrite")
-        .option("path", table_location(spark, namespace, name))
-        .saveAsTable(f"`{namespace}`.`{name}`"))
+    writer = out.write.format(fmt).mode("overwrite").options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.option("path", table_location(spark, namespace, name)).saveAsTable(f"`{namespace}`.`{name}`")
     return spark.table(f"`{namespace}`.`{name}`")
 
 
