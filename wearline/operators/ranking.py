@@ -84,3 +84,21 @@ def flag_smallest(df: DataFrame, group_cols: Sequence[str], draw_col: str, tie_c
     return ranked.withColumn(
         flag, (F.col("_side") == "in") | ((F.col("_side") == "cut") & (F.col("_rank") <= F.col("_need")))
     ).drop("_bin", "_side", "_need", "_rank")
+
+
+def global_row_number(df: DataFrame, order_col: str, out: str = "row_index", ranges: int = 64) -> DataFrame:
+    """Adds ``out``: the 0-based rank of ``order_col`` (unique values) over the whole frame.
+
+    The frame is cut into approximate-quantile ranges of the ordering value; each range is
+    numbered by its own task and offset by the counts of the ranges below it. The result is
+    exact and independent of partitioning.
+    """
+    keyed = df.withColumn("_all", F.lit(0))
+    ranged = with_value_range(keyed, ["_all"], order_col, ranges)
+    counts = ranged.groupBy("_all", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    below = Window.partitionBy("_all").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_all", "_range", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_all", "_range").orderBy(order_col)
+    return (ranged.join(offsets, ["_all", "_range"], "inner")
+            .withColumn(out, (F.col("_off") + F.row_number().over(within) - 1).cast("bigint"))
+            .drop("_all", "_range", "_off"))

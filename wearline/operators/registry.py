@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,6 +94,8 @@ class ModelRegistry:
     refused. Appends assume a single writer, as Parquet appends are not transactional.
     """
 
+    _lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -137,6 +140,12 @@ class ModelRegistry:
                   importances: dict[str, float] | None = None,
                   input_example: DataFrame | None = None) -> bool:
         """Saves ``model`` and appends its registry row; False if the pair already exists."""
+        with self._lock:
+            return self._log_model(model, name, version, metrics, tags, comment, features,
+                                   importances, input_example)
+
+    def _log_model(self, model, name, version, metrics, tags, comment, features, importances,
+                   input_example) -> bool:
         if self.has(name, version):
             log.warning("registry refuses %s %s: already registered", name, version)
             return False
