@@ -125,3 +125,15 @@ SELECT strategy, ratio, positives, negatives, positives + negatives AS total,
   CASE WHEN positives = 0 THEN NULL ELSE negatives // positives END AS neg_per_pos, feasible
 FROM plans
 """
+
+DAILY_MERGE_SQL = """
+WITH dated AS (SELECT reading_id, (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date FROM engine_cycles),
+first_seen AS (SELECT reading_id, min(ingest_date) AS ingest_date FROM dated GROUP BY reading_id),
+delivered AS (SELECT ingest_date, count(*) AS batch_rows FROM dated GROUP BY ingest_date),
+inserted AS (SELECT ingest_date, count(*) AS inserted FROM first_seen GROUP BY ingest_date)
+SELECT d.ingest_date, d.batch_rows, coalesce(i.inserted, 0) AS inserted,
+  d.batch_rows - coalesce(i.inserted, 0) AS already_present
+FROM delivered d LEFT JOIN inserted i USING (ingest_date)
+"""
+
+STREAMED_FEATURES_SQL = f"SELECT * EXCLUDE (target_rul) FROM ({FEATURE_TABLE_SQL})"
