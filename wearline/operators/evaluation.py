@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import f_beta, null_ratio, ratio, valid_score
 from wearline.operators.ranking import descending_running_totals
+from wearline.session import checkpoint_dir
 
 # Threshold grid: t = i / 100 for i = 5 .. 94 (0.95 excluded).
 GRID_FIRST, GRID_LAST, GRID_SCALE = 5, 94, 100
@@ -98,16 +99,29 @@ def classification_report(df: DataFrame, group_cols: Sequence[str], label: str,
     return c.select(*group_cols, F.inline(rows))
 
 
-def score_counts(df: DataFrame, group_cols: Sequence[str], label: str, score: str) -> DataFrame:
-    """Positives and negatives per (group, distinct valid score)."""
+def score_counts(df: DataFrame, group_cols: Sequence[str], label: str, score: str,
+                 materialize: bool = True) -> DataFrame:
+    """Positives and negatives per (group, distinct valid score), in one pass over ``df``.
+
+    The result is much smaller than the scored rows and feeds every curve, sweep and cut,
+    so it is checkpointed once instead of being recomputed from the rows by each of them.
+    """
     y = F.col(label) == 1
-    return (df.filter(valid_score(F.col(score)))
-            .groupBy(*group_cols, score)
-            .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
+    counts = (df.filter(valid_score(F.col(score)))
+              .groupBy(*group_cols, score)
+              .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts
 
 
 def _curve_points(df: DataFrame, group_cols: Sequence[str], label: str, score: str) -> DataFrame:
-    counts = score_counts(df, group_cols, label, score)
+    return curve_points(score_counts(df, group_cols, label, score), group_cols, score)
+
+
+def curve_points(counts: DataFrame, group_cols: Sequence[str], score: str) -> DataFrame:
+    """Running positives and negatives at or above each distinct score, with group totals."""
     cum = descending_running_totals(counts, group_cols, score, ["pos", "neg"])
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     return cum.join(totals, list(group_cols), "inner")
@@ -190,15 +204,18 @@ def grid_index(score: Column) -> Column:
 
 def threshold_sweep(df: DataFrame, group_cols: Sequence[str], label: str, score: str,
                     beta: float = 2.0) -> DataFrame:
-    """tp, fp, fn and F-beta at every grid threshold (score >= t), every group, zeros included.
+    """tp, fp, fn and F-beta at every grid threshold (score >= t), every group, zeros included."""
+    return sweep_from_counts(score_counts(df, group_cols, label, score), group_cols, score, beta)
+
+
+def sweep_from_counts(counts: DataFrame, group_cols: Sequence[str], score: str, beta: float = 2.0) -> DataFrame:
+    """The grid sweep from per-score counts.
 
-    Scores are histogrammed once into grid cells; cumulative sums over the 90 cells of each
-    group give the counts at every threshold.
+    Distinct scores are histogrammed into the 90 grid cells; cumulative sums over the
+    cells of each group give the counts at every threshold.
     """
-    s = F.col(score)
-    y = F.col(label) == 1
-    hist = (df.filter(valid_score(s)).withColumn("_i", grid_index(s))
-            .groupBy(*group_cols, "_i").agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
+    hist = (counts.withColumn("_i", grid_index(F.col(score)))
+            .groupBy(*group_cols, "_i").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     totals = hist.groupBy(*group_cols).agg(F.sum("pos").alias("_P"))
     grid = totals.select(*group_cols, "_P",
                          F.explode(F.sequence(F.lit(GRID_FIRST), F.lit(GRID_LAST))).alias("_i"))
@@ -214,11 +231,22 @@ def threshold_sweep(df: DataFrame, group_cols: Sequence[str], label: str, score:
                         f_beta(F.col("tp"), F.col("fp"), F.col("fn"), beta).alias("f2"))
 
 
+def confusion_from_counts(counts: DataFrame, group_cols: Sequence[str], score: str,
+                          cut: float = DEFAULT_CUT) -> DataFrame:
+    """tp, fp, fn, tn at the default class (score > cut) from per-score counts."""
+    above = F.col(score) > F.lit(cut)
+    return counts.groupBy(*group_cols).agg(
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~above, F.col("pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~above, F.col("neg")).otherwise(0)).alias("tn"))
+
+
 def best_threshold(df: DataFrame, group_cols: Sequence[str], label: str, score: str,
                    beta: float = 2.0) -> DataFrame:
     """The grid threshold with the best F-beta, the lowest on ties; 0.5 if F-beta is 0 throughout."""
-    sweep = threshold_sweep(df, group_cols, label, score, beta)
-    return pick_best_threshold(sweep, group_cols)
+    counts = score_counts(df, group_cols, label, score)
+    return pick_best_threshold(sweep_from_counts(counts, group_cols, score, beta), group_cols)
 
 
 def pick_best_threshold(sweep: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -234,10 +262,11 @@ def pick_best_threshold(sweep: DataFrame, group_cols: Sequence[str]) -> DataFram
 def threshold_comparison(df: DataFrame, group_cols: Sequence[str], label: str, score: str,
                          beta: float = 2.0) -> DataFrame:
     """F2, recall and precision at the default class (score > 0.5) and at the tuned threshold."""
-    old = binary_metrics(df, group_cols, label, score, DEFAULT_CUT, beta).select(
-        *group_cols, F.col("f2").alias("o_f2"), F.col("recall").alias("o_recall"),
-        F.col("precision").alias("o_precision"))
-    new = best_threshold(df, group_cols, label, score, beta).select(
+    counts = score_counts(df, group_cols, label, score)
+    old = confusion_from_counts(counts, group_cols, score, DEFAULT_CUT).select(
+        *group_cols, *[c.alias(f"o_{n}") for c, n in zip(quality_columns(beta), ("precision", "recall", "f1", "f2"))])
+    best = pick_best_threshold(sweep_from_counts(counts, group_cols, score, beta), group_cols)
+    new = best.select(
         *group_cols, F.col("threshold").alias("new_threshold"), F.col("f2").alias("n_f2"),
         F.col("recall").alias("n_recall"), F.col("precision").alias("n_precision"))
     both = old.join(new, list(group_cols), "inner")

@@ -70,8 +70,13 @@ def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tandem_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' predictions per reading and the decision they imply.
+
+    A repeated copy of a record cannot change a model's highest score, so the records are
+    paired in a single aggregation without deduplicating them first.
+    """
     return decisions.pair_predictions(
-        scored_records(spark, data_dir), READING, "model_name", "score",
+        read_table(spark, data_dir, "scored_cycles"), READING, "model_name", "score",
         MODEL_NAMES["early_warning"], MODEL_NAMES["critical_action"])
 
 

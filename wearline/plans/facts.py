@@ -58,11 +58,12 @@ def merge_day(spark: SparkSession, path: str, batch: DataFrame, day) -> int:
 
 def merge_backlog(feed: DataFrame, path: str) -> None:
     """Merges every day of ``feed`` in one distributed write, as successive daily merges would:
-    each reading lands in the partition of the first day it arrived."""
+    each reading lands in the partition of the first day it arrived. Range partitioning on
+    (day, id) spreads a day holding a large share of the rows over several tasks."""
     dated = feed.withColumn("ingest_date", utc_date(F.col("ingested_at")))
     first = dated.groupBy("reading_id").agg(F.min("ingest_date").alias("ingest_date"))
     rows = dated.join(first, ["reading_id", "ingest_date"], "left_semi").dropDuplicates(["reading_id"])
-    (rows.select(*FACT_COLUMNS, "ingest_date").repartition("ingest_date")
+    (rows.select(*FACT_COLUMNS, "ingest_date").repartitionByRange("ingest_date", "reading_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(path))
 

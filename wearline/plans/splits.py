@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from wearline.functions.columns import null_ratio
 from wearline.operators.splits import stratified_engine_split
 from wearline.plans import telemetry
+from wearline.session import checkpoint_dir
 from wearline.spec import DEFAULT_SPEC, TelemetrySpec
 
 
 def engine_split(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Whole engines split 80/20, stratified by lifespan bucket, with exact quotas."""
     life = telemetry.lifespans(telemetry.readings(spark, data_dir, spec), spec)
-    split = stratified_engine_split(life.select(*spec.keys, "lifespan", "lifespan_bucket"), spec)
+    checkpoint_dir(spark)
+    engines = life.select(*spec.keys, "lifespan", "lifespan_bucket").checkpoint(eager=True)
+    split = stratified_engine_split(engines, spec)
     return split.select(*spec.keys, "lifespan", "lifespan_bucket", "split")
 
 
