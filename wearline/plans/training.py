@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wearline.ml import boosting as B
 from wearline.operators import evaluation
-from wearline.operators.decisions import tandem_decision
+from wearline.functions.columns import null_ratio, ratio
+from wearline.operators.decisions import decision_distribution, tandem_decision
 from wearline.operators.registry import ModelRegistry
 from wearline.operators.resample import InfeasibleSample, class_sizes, fill_missing, smote, undersample
 from wearline.plans import splits, telemetry
@@ -313,3 +314,58 @@ def batch_scoring(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFA
         (F.col("critical_score") >= F.lit(cut["critical_action"])).cast("int").alias("critical_action"))
     decided = flags.withColumn("decision", tandem_decision(F.col("early_warning"), F.col("critical_action")))
     return save_table(decided, "scoring", "fleet_decisions")
+
+
+def _release_test_scores(spark: SparkSession, data_dir: str, spec: TelemetrySpec) -> DataFrame:
+    """Test-side rows scored by both first-release models."""
+    models = release_models(spark, data_dir, "v1", spec)
+    _, test = _sides(model_rows(spark, data_dir, spec))
+    scored = B.score(models["early_warning"], test, "early_score")
+    return B.score(models["critical_action"], scored, "critical_score")
+
+
+def _long_scores(scored: DataFrame, spec: TelemetrySpec) -> DataFrame:
+    """One row per (model, test reading) with that model's label and score."""
+    scores = {"early_warning": "early_score", "critical_action": "critical_score"}
+    parts = [scored.select(F.lit(MODEL_NAMES[label]).alias("model_name"), F.col(label).alias("label"),
+                           F.col(scores[label]).alias("score")) for label in spec.labels]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def release_test_report(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Per-class report of both first-release models on test-side engines at the default class."""
+    long = _long_scores(_release_test_scores(spark, data_dir, spec), spec)
+    name = F.when(F.col("model_name") == MODEL_NAMES["early_warning"], F.lit("Warning")).otherwise(F.lit("Critical"))
+    return evaluation.classification_report(long, ["model_name"], "label", "score", name)
+
+
+def release_test_curves(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """PR area (trapezoids from recall 0, precision 1) and ROC area of both first-release
+    models on test-side engines."""
+    long = _long_scores(_release_test_scores(spark, data_dir, spec), spec)
+    counts = evaluation.score_counts(long, ["model_name"], "label", "score")
+    pts = evaluation.curve_points(counts, ["model_name"], "score")
+    tp, fp, P = F.col("cum_pos"), F.col("cum_neg"), F.col("_P")
+    ptp, pfp = tp - F.col("pos"), fp - F.col("neg")
+    prec = ratio(tp, tp + fp)
+    prev_prec = F.when(ptp + pfp == 0, F.lit(1.0)).otherwise(ratio(ptp, ptp + pfp))
+    area = (ratio(tp, P) - ratio(ptp, P)) * (prec + prev_prec) / 2
+    wins = F.col("neg") * ((F.col("cum_pos") - F.col("pos")) + F.col("pos") / 2.0)
+    return pts.groupBy("model_name").agg(
+        F.when(F.first("_P") > 0, F.sum(area)).alias("pr_auc"),
+        null_ratio(F.sum(wins), F.first("_P") * F.first("_N")).alias("roc_auc"),
+        F.first("_P").cast("bigint").alias("positives"),
+        F.first("_N").cast("bigint").alias("negatives"))
+
+
+def release_test_decisions(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Test-side readings per tandem decision of the first-release pair at the default class."""
+    scored = _release_test_scores(spark, data_dir, spec)
+    flags = scored.select(F.lit("v1").alias("model_version"),
+                          (F.col("early_score") > 0.5).cast("int").alias("early_warning"),
+                          (F.col("critical_score") > 0.5).cast("int").alias("critical_action"))
+    decided = flags.withColumn("decision", tandem_decision(F.col("early_warning"), F.col("critical_action")))
+    return decision_distribution(decided, ["model_version"])
