@@ -71,6 +71,7 @@ def test_landed_text_is_byte_exact(spark, sf001):
 
 
 def _entries(spark, rows):
+    # Made-up registry entries for the test; names differ only in case and blanks.
     when = dt.datetime(2026, 1, 1)
     return spark.createDataFrame(
         [(i, n, v, s, f"p/{i}", None, "{}", {"f2": 0.5, "threshold": t}, {"framework": "x"}, None, when)

@@ -145,3 +145,11 @@ def test_smote_balances_and_interpolates(spark):
 def test_smote_returns_input_when_balanced(spark):
     df = _points(spark, n_pos=50, n_neg=40)
     assert smote(df, "row_id", "label", ["x", "y"]).filter("synthetic").count() == 0
+
+
+def test_seeded_shuffle_is_partition_free(spark):
+    from wearline.operators.resample import seeded_shuffle
+    df = spark.range(500).withColumnRenamed("id", "k")
+    a = [r.k for r in seeded_shuffle(df, "k").collect()]
+    b = [r.k for r in seeded_shuffle(df.repartition(7), "k").collect()]
+    assert a == b and sorted(a) == list(range(500)) and a != list(range(500))

@@ -91,3 +91,18 @@ def test_model_learns_trend_and_reloads(spark, tmp_path):
     model.save(path)
     again = B.score(PipelineModel.load(path), test, "score").toPandas()
     assert (again.score - scored.score).abs().max() < 1e-9
+
+
+def test_daily_merges_equal_the_backlog_and_repeat_safely(spark, sf0001, tmp_path):
+    from wearline.plans import facts
+    feed = spark.read.parquet(f"{sf0001}/engine_cycles.parquet").withColumn(
+        "_day", facts.utc_date(F.col("ingested_at")))
+    days = sorted(r._day for r in feed.select("_day").distinct().collect())[:12]
+    path = str(tmp_path / "fact")
+    inserted = [facts.merge_day(spark, path, feed.filter(F.col("_day") == d).drop("_day"), d) for d in days]
+    again = facts.merge_day(spark, path, feed.filter(F.col("_day") == days[-1]).drop("_day"), days[-1])
+    stored = spark.read.parquet(path)
+    assert again == 0
+    assert stored.count() == stored.select("reading_id").distinct().count() == sum(inserted)
+    report = {r.ingest_date: r.inserted for r in facts.merge_report(feed.drop("_day")).collect()}
+    assert inserted == [report[d] for d in days]
