@@ -98,3 +98,13 @@ def test_feature_table_plan_has_one_exchange(spark, sf001):
     assert plan.count("Exchange") == 1
     scan = telemetry.feature_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "lpt_coolant_bleed" not in scan
+
+
+def test_results_survive_a_later_rebuild_of_their_table(spark, sf001):
+    from wearline.sources.tables import table_location
+    facts = telemetry.core_build(spark, sf001)
+    first = table_location(spark, "core", "fct_telemetry")
+    ingest.raw_to_features(spark, sf001)
+    assert table_location(spark, "core", "fct_telemetry") != first
+    assert facts.count() == facts.select("reading_id").distinct().count()
+    assert "ingested_at" in facts.columns

@@ -67,15 +67,6 @@ def fit_preparation(train_rows: DataFrame, label: str,
     return fill_stages(label, features).fit(train_rows)
 
 
-def filled_features(prep: PipelineModel, df: DataFrame, label: str,
-                    features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """``df`` with its features replaced by the filled values (same column names)."""
-    p = prefix_for(label)
-    out = prep.transform(df)
-    keep = [c for c in df.columns if c not in features]
-    return out.select(*keep, *[F.col(f"{p}{f}").alias(f) for f in features])
-
-
 def class_counts(rows: DataFrame, label: str) -> tuple[int, int]:
     """(positives, negatives) of a 0/1 label."""
     r = rows.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).collect()[0]
@@ -132,11 +123,6 @@ def booster_of(model: PipelineModel) -> GBTClassificationModel:
     return model.stages[-1]
 
 
-def label_of(model: PipelineModel) -> str:
-    col = booster_of(model).getFeaturesCol()
-    return col[1:-len("_features")]
-
-
 def score(model: PipelineModel, df: DataFrame, out: str, pred: str | None = None,
           cut: float = 0.5) -> DataFrame:
     """Adds the positive-class probability as ``out`` (and ``score > cut`` as ``pred``)."""

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.session import workspace
 
+_CATALOG_LOCK = threading.Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads the Parquet table ``name`` stored in ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_location(spark: SparkSession, namespace: str, name: str) -> str:
+def table_root(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{workspace(spark)}/{namespace}/{name}"
 
 
@@ -22,16 +27,26 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
 
 
+def table_location(spark: SparkSession, namespace: str, name: str) -> str | None:
+    """Folder of the version the catalog table currently points to."""
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{name}`").collect():
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    return None
+
+
 def save_table(df: DataFrame, namespace: str, name: str, *,
                range_by: Sequence[str] = (), sort_by: Sequence[str] = (),
                partition_by: Sequence[str] = (), fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
-    """Fully replaces table ``namespace.name`` with ``df`` and returns the stored table.
+    """Replaces table ``namespace.name`` with ``df`` and returns the stored rows.
 
-    The table lives in the workspace and is registered in the session catalog, so a
-    rerun in a new session replaces the same files. ``range_by`` range-partitions the
-    rows before writing and ``sort_by`` sorts within each file, which together give
-    files ordered by key without funnelling the table through one task.
+    Each run writes a new version folder under the table's root in the workspace, then
+    points the catalog table at it. Nothing is overwritten, so a DataFrame returned by an
+    earlier run keeps reading its own files; old versions stay until an operator expires
+    them. ``range_by`` range-partitions the rows before writing and ``sort_by`` sorts within
+    each file, which together give files ordered by key without funnelling the table
+    through one task.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
@@ -40,11 +55,18 @@ def save_table(df: DataFrame, namespace: str, name: str, *,
         out = out.repartitionByRange(*range_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.format(fmt).mode("overwrite").options(**(options or {}))
+    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    path = f"{table_root(spark, namespace, name)}/{version}"
+    writer = out.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.option("path", table_location(spark, namespace, name)).saveAsTable(f"`{namespace}`.`{name}`")
-    return spark.table(f"`{namespace}`.`{name}`")
+    writer.save(path)
+    with _CATALOG_LOCK:
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt)
+        if partition_by:
+            spark.catalog.recoverPartitions(f"{namespace}.{name}")
+    return spark.read.format(fmt).options(**(options or {})).load(path)
 
 
 def describe(df: DataFrame) -> list[tuple[int, str, str]]:
