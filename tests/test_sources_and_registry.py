@@ -6,6 +6,8 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from wearline.operators import registry as reg
 from wearline.plans import ingest, telemetry
 from wearline.sources.archives import manifest, unpack_archives
@@ -108,3 +110,33 @@ def test_results_survive_a_later_rebuild_of_their_table(spark, sf001):
     assert table_location(spark, "core", "fct_telemetry") != first
     assert facts.count() == facts.select("reading_id").distinct().count()
     assert "ingested_at" in facts.columns
+
+
+def test_file_readers_number_lines_and_list_sizes(spark, tmp_path):
+    from wearline.sources.files import file_sizes, read_archive_files, read_staged_files
+    from wearline.sources.logs import positional_fields, train_files
+    root = tmp_path / "stage"
+    root.mkdir()
+    # Small made-up log files: one gzipped train log, one plain backup copy, one test log.
+    text = "".join(f"1 {c} 0.{c}  \n" for c in range(1, 2001))
+    with gzip.open(root / "train_FD0001.txt.gz", "wt") as fh:
+        fh.write(text)
+    (root / "train_FD0001.txt").write_text(text)
+    (root / "test_FD0001.txt.gz").write_bytes(gzip.compress(b"9 9\n"))
+    # Small splits, so that the plain file is read as several blocks by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_staged_files(spark, str(root)).cache()
+        assert lines.count() == 4001
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    kept = train_files(lines).select("source").distinct().collect()
+    assert [r.source.rsplit("/", 1)[-1] for r in kept] == ["train_FD0001.txt.gz"]
+    rows = positional_fields(lines.filter(F.col("source").endswith("train_FD0001.txt")), names=("id", "cycle"))
+    got = sorted((r.line_no, r.cycle) for r in rows.collect())
+    assert got == [(c, str(c)) for c in range(1, 2001)]
+    sizes = {r.file_name: r.bytes for r in file_sizes(spark, str(root)).collect()}
+    assert sizes["train_FD0001.txt"] == len(text)
+    (root / "a.zip").write_bytes(_zip({"x/train_FD0002.txt": b"1 1\n"}))
+    arch = read_archive_files(spark, str(root)).collect()
+    assert len(arch) == 1 and bytes(arch[0].content)[:2] == b"PK"
