@@ -1,0 +1,100 @@
+"""Rolling features for engines too large for one task.
+
+An engine normally holds a few hundred readings, and one task per engine is right. A feed
+can still file a huge share of all rows under one engine key. Such hot engines are cut into
+chunks by cycle range; each chunk is processed by its own task together with the few rows
+that precede it (the trailing frame needs n - 1 earlier rows), taken from a small table of
+chunk tails, so every frame is the same as in one ordered pass over the engine.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.columns import capped
+from wearline.operators.features import feature_table
+from wearline.spec import DEFAULT_SPEC, TelemetrySpec
+
+HOT_ENGINE_ROWS = 2_000_000
+
+
+def engine_sizes(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    return readings.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def hot_engines(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
+                hot_rows: int = HOT_ENGINE_ROWS) -> DataFrame:
+    """Engines with more than ``hot_rows`` readings; at most total rows / hot_rows of them,
+    which bounds the table and lets it be broadcast."""
+    return engine_sizes(readings, spec).filter(F.col("_rows") > hot_rows)
+
+
+CHUNK_CUTS = 1023
+
+
+def _chunked(hot: DataFrame, spec: TelemetrySpec) -> DataFrame:
+    """Adds ``_chunk``: the cycle-range chunk of each reading of a hot engine.
+
+    Cuts are approximate cycle quantiles of each engine (up to 1024 chunks); equal cycles
+    always share a chunk and chunks follow cycle order, so the engine's order is kept.
+    """
+    keys = list(spec.keys)
+    probs = [i / (CHUNK_CUTS + 1) for i in range(1, CHUNK_CUTS + 1)]
+    bounds = hot.groupBy(*keys).agg(
+        F.array_distinct(F.percentile_approx(spec.cycle, probs, 10 * (CHUNK_CUTS + 1))).alias("_b"))
+    cyc = F.col(spec.cycle)
+    return hot.join(F.broadcast(bounds), keys).withColumn(
+        "_chunk", F.size(F.filter("_b", lambda b: b < cyc))).drop("_b")
+
+
+def hot_feature_rows(hot: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """The feature table of the hot engines' readings, computed chunk by chunk."""
+    keys = list(spec.keys)
+    order = [F.col(c) for c in spec.order]
+    chunked = _chunked(hot, spec)
+    n_before = spec.frame_rows - 1
+    # Last n - 1 readings of every chunk: a small table.
+    last = Window.partitionBy(*keys, "_chunk").orderBy(*[c.desc() for c in order])
+    tails = chunked.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") <= n_before).drop("_r")
+    # Number the tails per engine; a chunk's context is the n - 1 tail rows before its first one.
+    seq = Window.partitionBy(*keys).orderBy("_chunk", *order)
+    tails = tails.withColumn("_t", F.row_number().over(seq))
+    starts = tails.groupBy(*keys, "_chunk").agg(F.min("_t").alias("_start"))
+    wanted = starts.select(*keys, F.col("_chunk").alias("_for"),
+                           F.explode(F.sequence(F.col("_start") - n_before, F.col("_start") - 1)).alias("_t"))
+    context = (tails.join(wanted, [*keys, "_t"]).drop("_t", "_chunk")
+               .withColumnRenamed("_for", "_chunk").withColumn("_context", F.lit(True)))
+    rows = chunked.withColumn("_context", F.lit(False)).unionByName(context)
+    life = hot.groupBy(*keys).agg(F.max(spec.cycle).alias("max_cycle"))
+    frame = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(1 - spec.frame_rows, 0)
+    stats = {"mean": F.avg, "stddev": F.stddev_samp}
+    rolled = rows.select("*", *[stats[stat](F.col(src)).over(frame).alias(name) for name, src, stat in spec.rolling])
+    # One row per hot engine, so broadcasting it is bounded by the hot-engine count.
+    rolled = rolled.filter(~F.col("_context")).join(F.broadcast(life), keys)
+    id_cols = [spec.reading_id] if spec.reading_id not in spec.keys else []
+    raw = [name for name in spec.features if name not in {n for n, _, _ in spec.rolling}]
+    target = capped(F.col("max_cycle") - F.col(spec.cycle), spec.rul_cap).alias("target_rul")
+    return rolled.select(*id_cols, *keys, spec.cycle, target, *raw, *[n for n, _, _ in spec.rolling])
+
+
+def skew_safe_feature_table(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
+                            hot_rows: int = HOT_ENGINE_ROWS, sizes_from: DataFrame | None = None) -> DataFrame:
+    """The feature table with hot engines split over several tasks.
+
+    ``readings`` holds distinct readings. Engine sizes are counted on ``sizes_from`` (for
+    example the raw feed, whose row count bounds the distinct readings from above) or on
+    ``readings``. The hot engines are at most total rows / ``hot_rows``, so their keys are
+    fetched and broadcast; when there are none the plan is the plain single-exchange
+    window, and otherwise ordinary engines keep it while hot ones take the chunked path.
+    """
+    keys = list(spec.keys)
+    counted = readings if sizes_from is None else sizes_from
+    hot_keys = [tuple(r) for r in hot_engines(counted, spec, hot_rows).select(*keys).collect()]
+    if not hot_keys:
+        return feature_table(readings, spec)
+    schema = readings.select(*keys).schema
+    hot_df = F.broadcast(readings.sparkSession.createDataFrame(hot_keys, schema))
+    normal = readings.join(hot_df, keys, "left_anti")
+    hot = readings.join(hot_df, keys, "left_semi")
+    return feature_table(normal, spec).unionByName(hot_feature_rows(hot, spec))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import bucket_of, null_ratio
-from wearline.operators.features import feature_table, with_targets
+from wearline.operators.features import with_targets
+from wearline.operators.hot_engines import skew_safe_feature_table
 from wearline.operators.life import distinct_readings, engine_lifespans as engine_life
 from wearline.operators.life import lifespan_mart as mart_rows
 from wearline.sources.tables import read_table, save_table
@@ -58,8 +59,13 @@ def lifespan_mart(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFA
 
 def feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC,
                  by_range: bool = False) -> DataFrame:
-    """The feature table as a lazy plan over the feed (one exchange, on the engine key)."""
-    return feature_table(readings(spark, data_dir, spec, by_range=by_range), spec)
+    """The feature table as a lazy plan over the feed.
+
+    Engines are windowed after one exchange on the engine key; engines with more readings
+    than one task should hold are found by a per-engine count and computed in chunks.
+    """
+    return skew_safe_feature_table(readings(spark, data_dir, spec, by_range=by_range), spec,
+                                   sizes_from=telemetry(spark, data_dir))
 
 
 def feature_store_build(spark: SparkSession, data_dir: str,
