@@ -178,3 +178,12 @@ def test_hot_engines_split_into_chunks_give_the_same_features(spark, sf0001):
     want = feature_table(readings).toPandas().sort_values("reading_id")
     assert list(got.columns) == list(want.columns) and len(got) == len(want)
     pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True), check_dtype=False)
+
+
+def test_hot_engine_marts_match(spark, sf0001):
+    from wearline.operators.hot_engines import skew_safe_lifespan_mart
+    from wearline.operators.life import distinct_readings
+    readings = distinct_readings(spark.read.parquet(f"{sf0001}/engine_cycles.parquet"))
+    got = skew_safe_lifespan_mart(readings, hot_rows=100).toPandas().sort_values("reading_id")
+    want = lifespan_mart(readings).toPandas().sort_values("reading_id")
+    pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True), check_dtype=False)

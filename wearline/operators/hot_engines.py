@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import capped
 from wearline.operators.features import feature_table
+from wearline.operators.life import lifespan_mart
 from wearline.spec import DEFAULT_SPEC, TelemetrySpec
 
 HOT_ENGINE_ROWS = 2_000_000
@@ -78,23 +79,52 @@ def hot_feature_rows(hot: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> Data
     return rolled.select(*id_cols, *keys, spec.cycle, target, *raw, *[n for n, _, _ in spec.rolling])
 
 
+def _hot_key_table(readings: DataFrame, spec: TelemetrySpec, hot_rows: int,
+                   sizes_from: DataFrame | None) -> DataFrame | None:
+    """Broadcastable keys of the hot engines, or None when there are none.
+
+    Hot engines number at most total rows / ``hot_rows``, which bounds what is fetched.
+    """
+    keys = list(spec.keys)
+    counted = readings if sizes_from is None else sizes_from
+    hot_keys = [tuple(r) for r in hot_engines(counted, spec, hot_rows).select(*keys).collect()]
+    if not hot_keys:
+        return None
+    schema = readings.select(*keys).schema
+    return F.broadcast(readings.sparkSession.createDataFrame(hot_keys, schema))
+
+
 def skew_safe_feature_table(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
                             hot_rows: int = HOT_ENGINE_ROWS, sizes_from: DataFrame | None = None) -> DataFrame:
     """The feature table with hot engines split over several tasks.
 
     ``readings`` holds distinct readings. Engine sizes are counted on ``sizes_from`` (for
     example the raw feed, whose row count bounds the distinct readings from above) or on
-    ``readings``. The hot engines are at most total rows / ``hot_rows``, so their keys are
-    fetched and broadcast; when there are none the plan is the plain single-exchange
-    window, and otherwise ordinary engines keep it while hot ones take the chunked path.
+    ``readings``. When no engine is hot the plan is the plain single-exchange window;
+    otherwise ordinary engines keep it while hot ones take the chunked path.
     """
     keys = list(spec.keys)
-    counted = readings if sizes_from is None else sizes_from
-    hot_keys = [tuple(r) for r in hot_engines(counted, spec, hot_rows).select(*keys).collect()]
-    if not hot_keys:
+    hot_df = _hot_key_table(readings, spec, hot_rows, sizes_from)
+    if hot_df is None:
         return feature_table(readings, spec)
-    schema = readings.select(*keys).schema
-    hot_df = F.broadcast(readings.sparkSession.createDataFrame(hot_keys, schema))
     normal = readings.join(hot_df, keys, "left_anti")
     hot = readings.join(hot_df, keys, "left_semi")
     return feature_table(normal, spec).unionByName(hot_feature_rows(hot, spec))
+
+
+def skew_safe_lifespan_mart(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
+                            hot_rows: int = HOT_ENGINE_ROWS, sizes_from: DataFrame | None = None) -> DataFrame:
+    """The lifespan mart; a hot engine's failure cycle comes from an aggregate (combined
+    map-side) joined back by broadcast, instead of a window holding the whole engine."""
+    keys = list(spec.keys)
+    hot_df = _hot_key_table(readings, spec, hot_rows, sizes_from)
+    if hot_df is None:
+        return lifespan_mart(readings, spec)
+    normal = readings.join(hot_df, keys, "left_anti")
+    hot = readings.join(hot_df, keys, "left_semi")
+    life = hot.groupBy(*keys).agg(F.max(spec.cycle).alias("max_cycle"))
+    hot_rows_out = (hot.join(F.broadcast(life), keys)
+                    .withColumn("linear_rul", F.col("max_cycle") - F.col(spec.cycle))
+                    .withColumn("piecewise_rul", capped(F.col("linear_rul"), spec.rul_cap)))
+    mart = lifespan_mart(normal, spec)
+    return mart.unionByName(hot_rows_out.select(*mart.columns))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import bucket_of, null_ratio
 from wearline.operators.features import with_targets
-from wearline.operators.hot_engines import skew_safe_feature_table
+from wearline.operators.hot_engines import skew_safe_feature_table, skew_safe_lifespan_mart
 from wearline.operators.life import distinct_readings, engine_lifespans as engine_life
-from wearline.operators.life import lifespan_mart as mart_rows
 from wearline.sources.tables import read_table, save_table
 from wearline.spec import DEFAULT_SPEC, MEASURES, TelemetrySpec
 
@@ -53,7 +52,8 @@ def core_build(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT
 
 def lifespan_mart(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Writes and returns the lifespan mart: failure cycle, linear and capped RUL per reading."""
-    mart = mart_rows(readings(spark, data_dir, spec, by_range=True), spec)
+    mart = skew_safe_lifespan_mart(readings(spark, data_dir, spec, by_range=True), spec,
+                                   sizes_from=telemetry(spark, data_dir))
     return save_table(mart, "marts", "mart_engine_lifespan", sort_by=[*spec.keys, *spec.order])
 
 
