@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wearline.session import workspace
 
@@ -61,12 +62,16 @@ def save_table(df: DataFrame, namespace: str, name: str, *,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    # The schema is known from the plan, so neither the catalog nor the reader infers it.
+    data_cols = [f for f in out.schema.fields if f.name not in partition_by]
+    part_cols = [f for f in out.schema.fields if f.name in partition_by]
+    schema = StructType(data_cols + part_cols)
     with _CATALOG_LOCK:
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt)
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt, schema=schema)
         if partition_by:
             spark.catalog.recoverPartitions(f"{namespace}.{name}")
-    return spark.read.format(fmt).options(**(options or {})).load(path)
+    return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
 
 
 def describe(df: DataFrame) -> list[tuple[int, str, str]]:
