@@ -68,9 +68,12 @@ def save_table(df: DataFrame, namespace: str, name: str, *,
     schema = StructType(data_cols + part_cols)
     with _CATALOG_LOCK:
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt, schema=schema)
         if partition_by:
+            # Partition columns are discovered from the folders and then registered.
+            spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt)
             spark.catalog.recoverPartitions(f"{namespace}.{name}")
+        else:
+            spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt, schema=schema)
     return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
 
 
