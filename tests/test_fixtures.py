@@ -144,7 +144,7 @@ def test_nan_and_null_scores_are_left_out(spark):
 
 
 def test_published_confusion_matrices(spark):
-    # Counts recovered from the published reports of the first release.
+    # Two confusion matrices whose precision, recall and F2 are known to four decimals.
     for tp, fp, fn, tn, precision, recall, f2 in [(3261, 3043, 473, 27800, 0.5173, 0.8733, 0.7677),
                                                  (811, 1291, 118, 32357, 0.3858, 0.8730, 0.6970)]:
         rows = [(0.9, 1)] * tp + [(0.9, 0)] * fp + [(0.1, 1)] * fn + [(0.1, 0)] * tn

@@ -1,7 +1,7 @@
 """Training, tuning, releasing and batch-scoring the tandem classifiers.
 
 Rows are split_feature_rows: whole engines on one side, eight features, two targets.
-Models are fitted on train-side engines only and judged on test-side engines; each fit
+Models are fitted on train-side engines only and evaluated on test-side engines; each fit
 saves its fill values inside the model. Released models are recorded in this run's
 registry, beside their saved pipelines, so that scoring jobs find model and threshold.
 """
