@@ -98,3 +98,16 @@ def test_release_reports(spark, sf0001, small_presets):
     assert len(rep) == 10
     curves = training.release_test_curves(spark, sf0001).collect()
     assert all(0 <= r.roc_auc <= 1 and r.positives + r.negatives == n_test for r in curves)
+
+
+def test_engine_alerts_score_each_engines_latest_reading(spark, sf0001, small_presets):
+    from wearline.plans import streams, telemetry
+    alerts = streams.streaming_engine_alerts(spark, sf0001).toPandas()
+    latest = (telemetry.feature_rows(spark, sf0001).groupBy("source", "engine_id")
+              .agg(F.max_by("reading_id", F.struct("cycle", "reading_id")).alias("reading_id")).toPandas())
+    assert set(alerts.reading_id) <= set(latest.reading_id)
+    assert (alerts.decision != "normal").all()
+    assert not alerts.duplicated(["batch_id", "source", "engine_id"]).any()
+    reg = training.registry(spark)
+    cut = (reg.latest("TURBOFAN_EARLY_WARNING")["metrics"] or {}).get("threshold", 0.5)
+    assert ((alerts.early_score >= cut).astype(int) == alerts.early_warning).all()
