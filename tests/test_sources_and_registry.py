@@ -140,3 +140,12 @@ def test_file_readers_number_lines_and_list_sizes(spark, tmp_path):
     (root / "a.zip").write_bytes(_zip({"x/train_FD0002.txt": b"1 1\n"}))
     arch = read_archive_files(spark, str(root)).collect()
     assert len(arch) == 1 and bytes(arch[0].content)[:2] == b"PK"
+
+
+def test_row_level_jobs_never_funnel_into_one_partition(spark, sf001):
+    from wearline.plans import backtest, facts, splits
+    jobs = [telemetry.feature_rows(spark, sf001), splits.split_feature_rows(spark, sf001),
+            backtest.pr_curve(spark, sf001), facts.merge_report(telemetry.telemetry(spark, sf001))]
+    for df in jobs:
+        df.write.format("noop").mode("overwrite").save()
+        assert "SinglePartition" not in df._jdf.queryExecution().executedPlan().toString()
