@@ -135,10 +135,15 @@ def class_weights(labelled: DataFrame, labels) -> DataFrame:
 
 
 def engine_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engine ids found under two or more sources, with their distinct readings."""
-    return (telemetry(spark, data_dir).groupBy("engine_id")
-            .agg(F.count_distinct("source").alias("sources"),
-                 F.count_distinct("reading_id").alias("readings"))
+    """Engine ids found under two or more sources, with their distinct readings.
+
+    Readings are deduplicated first, so the one remaining distinct count (sources) is
+    planned as a two-level aggregation without expanding every row per distinct column.
+    """
+    distinct = telemetry(spark, data_dir).select("reading_id", "engine_id", "source") \
+        .dropDuplicates(["reading_id"])
+    return (distinct.groupBy("engine_id")
+            .agg(F.count_distinct("source").alias("sources"), F.count(F.lit(1)).alias("readings"))
             .filter(F.col("sources") >= 2))
 
 
