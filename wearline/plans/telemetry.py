@@ -85,14 +85,21 @@ def labelled_features(spark: SparkSession, data_dir: str,
 
 def fleet_counts(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Rows, distinct readings, engines, bare engine ids and sources after a load."""
+    # Each distinct count deduplicates its own (pruned) columns map-side; four distinct
+    # aggregates in one pass would copy every row four times into the shuffle instead.
     df = telemetry(spark, data_dir)
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(spec.reading_id).alias("readings"),
-        F.count_distinct(*spec.keys).alias("engines"),
-        F.count_distinct("engine_id").alias("engine_ids"),
-        F.count_distinct("source").alias("sources"),
-    )
+    parts = [("rows", df.select(spec.reading_id)),
+             ("readings", df.select(spec.reading_id).distinct()),
+             ("engines", df.select(*spec.keys).distinct()),
+             ("engine_ids", df.select("engine_id").distinct()),
+             ("sources", df.select("source").distinct())]
+    counted = None
+    for name, part in parts:
+        one = part.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
+        counted = one if counted is None else counted.unionByName(one)
+    names = [name for name, _ in parts]
+    wide = counted.groupBy().pivot("metric", names).agg(F.first("n"))
+    return wide.select(*[F.col(n).cast("bigint").alias(n) for n in names])
 
 
 def engine_lifespans(spark: SparkSession, data_dir: str,
