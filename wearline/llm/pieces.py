@@ -12,11 +12,12 @@ from tokenizers import Tokenizer
 #: White space as Unicode defines it; Python's ``\s`` also holds four control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+CROWDED = re.compile(f"[{SPACE}][{SPACE}]")
 #: Marks that never share a token with a letter before them (an apostrophe can).
 MARKS = ".,;:!?*#$%&|()"
 
 
-def batches(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
+def batches(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``chars`` characters, so that memory stays small."""
     some, size = [], 0
     for text in texts:
@@ -28,6 +29,29 @@ def batches(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[st
     yield some
 
 
+def _keys(text: str | None) -> list[str | tuple[str]]:
+    """The pieces of a text as keys: a word stands for itself after a blank, a tuple for its one string.
+
+    A word after a line break begins with that break. Where white space stands side by side,
+    a slower pattern finds the pieces.
+    """
+    if not text:
+        return []
+    if CROWDED.search(text):
+        return [(piece,) for piece in PIECE.findall(text)]
+    keys = text.replace("\n", " \n").split(" ")
+    keys[0] = (keys[0],)
+    return keys
+
+
+def _piece(key: str | tuple[str]) -> str:
+    return key[0] if isinstance(key, tuple) else key if key[:1] == "\n" else " " + key
+
+
+def _key(piece: str) -> str | tuple[str]:
+    return piece[1:] if piece[0] == " " and piece[1:2] not in ("", "\n") else piece if piece[0] == "\n" else (piece,)
+
+
 class PieceEncoder(dict):
     """Token ids of a text as bytes, from the ids of its pieces.
 
@@ -38,52 +62,43 @@ class PieceEncoder(dict):
     tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
 
-    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(pieces, encoded)}
-
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+    def _learn(self, keys: set[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
+        """Ids of new keys. Marks after a word are encoded apart, so the word may be known already."""
         parts = {}
-        for piece in pieces:
+        for key in keys:
+            piece = _piece(key)
             stem = piece.rstrip(MARKS)
-            parts[piece] = (stem, piece[len(stem):]) if stem[-1:].isalpha() else (piece, "")
-        known = self._encode(list({part for pair in parts.values() for part in pair if part}))
-        known[""] = b""
-        return {piece: known[stem] + known[marks] for piece, (stem, marks) in parts.items()}
+            parts[key] = (_key(stem), (piece[len(stem):],)) if stem[-1:].isalpha() and stem != piece else (key,)
+        new = [part for part in set().union(*parts.values()) if part not in self]
+        encoded = self.tokenizer.encode_batch_fast([_piece(part) for part in new], add_special_tokens=False)
+        learned = {part: np.array(e.ids, self.dtype).tobytes() for part, e in zip(new, encoded)}
+        for key, some in parts.items():
+            if len(some) == 2:
+                learned[key] = b"".join([learned[part] if part in learned else self[part] for part in some])
+        return learned
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian ids of ``dtype`` for each text; a NULL text is an empty one."""
         return [ids for some in batches(texts) for ids in self._encode_some(some)]
 
     def _encode_some(self, texts: list[str | None]) -> list[bytes]:
-        split = [PIECE.findall(text) if text else () for text in texts]
-        new = [piece for piece in set().union(*split) if piece not in self]
-        ids = self
+        split = [_keys(text) for text in texts]
+        found = [list(map(self.get, keys)) for keys in split]
+        new = {key for keys, ids in zip(split, found) if None in ids for key, known in zip(keys, ids) if known is None}
         if new:
             learned = self._learn(new)
+            found = [[learned[key] if known is None else known for key, known in zip(keys, ids)] if None in ids else ids
+                     for keys, ids in zip(split, found)]
             if len(self) + len(learned) <= self.limit:
                 self.update(learned)
-            else:
-                ids = _Both(self, learned)
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
-
-
-class _Both(dict):
-    """Remembered pieces first, then those of the current batch."""
-
-    def __init__(self, remembered: dict, learned: dict):
-        super().__init__(learned)
-        self.remembered = remembered
-
-    def __missing__(self, piece: str) -> bytes:
-        return self.remembered[piece]
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=1)
