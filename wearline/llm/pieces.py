@@ -68,6 +68,12 @@ class PieceEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
+        capital, small = self.tokenizer.encode_batch(["A", "a"], add_special_tokens=False)
+        self.any_case = capital.ids == small.ids
+
+    def _lowered(self, text: str | None) -> str | None:
+        """The text in small letters if the tokenizer sees it so; a Greek sigma depends on its place."""
+        return text.lower() if text and self.any_case and "\u03a3" not in text else text
 
     def _learn(self, keys: set[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
         """Ids of new keys. Marks after a word are encoded apart, so the word may be known already."""
@@ -89,7 +95,7 @@ class PieceEncoder(dict):
         return [ids for some in batches(texts) for ids in self._encode_some(some)]
 
     def _encode_some(self, texts: list[str | None]) -> list[bytes]:
-        split = [_keys(text) for text in texts]
+        split = [_keys(self._lowered(text)) for text in texts]
         found = [list(map(self.get, keys)) for keys in split]
         new = {key for keys, ids in zip(split, found) if None in ids for key, known in zip(keys, ids) if known is None}
         if new:
