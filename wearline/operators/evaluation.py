@@ -161,7 +161,7 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], label: str, score: str) ->
     above = F.col("cum_pos") - F.col("pos")
     wins = F.col("neg") * (above + F.col("pos") / 2.0)
     return pts.groupBy(*group_cols).agg(
-        null_ratio(F.sum(wins), F.first("_P") * F.first("_N")).alias("roc_auc"),
+        null_ratio(F.sum(wins), F.first("_P").cast("double") * F.first("_N")).alias("roc_auc"),
         F.first("_P").cast("bigint").alias("positives"),
         F.first("_N").cast("bigint").alias("negatives"),
     )
@@ -184,7 +184,7 @@ def approx_roc_auc(df: DataFrame, group_cols: Sequence[str], label: str, score:
     with_above = hist.withColumn("_above", F.coalesce(F.sum("pos").over(above_w), F.lit(0)))
     wins = F.col("neg") * (F.col("_above") + F.col("pos") / 2.0)
     return with_above.groupBy(*group_cols).agg(
-        null_ratio(F.sum(wins), F.sum("pos") * F.sum("neg")).alias("roc_auc_approx"),
+        null_ratio(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg")).alias("roc_auc_approx"),
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
     )

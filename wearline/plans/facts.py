@@ -42,7 +42,8 @@ def _stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_day(spark: SparkSession, path: str, batch: DataFrame, day) -> int:
     """Merges one day's rows into the fact table at ``path``; returns the rows inserted.
 
-    Ids already stored are skipped; the new ones form that day's partition.
+    Ids already stored are skipped and the new ones are added to that day's partition, so a
+    day may arrive in several batches and a repeated batch changes nothing.
     """
     fresh = batch.dropDuplicates(["reading_id"])
     stored = _stored_ids(spark, path)
@@ -51,8 +52,7 @@ def merge_day(spark: SparkSession, path: str, batch: DataFrame, day) -> int:
     fresh = fresh.select(*FACT_COLUMNS).withColumn("ingest_date", F.lit(day).cast("date")).checkpoint(eager=True)
     n = fresh.count()
     if n:
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_date").parquet(path))
+        fresh.write.mode("append").partitionBy("ingest_date").parquet(path)
     return n
 
 

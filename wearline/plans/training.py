@@ -356,7 +356,7 @@ def release_test_curves(spark: SparkSession, data_dir: str, spec: TelemetrySpec
     wins = F.col("neg") * ((F.col("cum_pos") - F.col("pos")) + F.col("pos") / 2.0)
     return pts.groupBy("model_name").agg(
         F.when(F.first("_P") > 0, F.sum(area)).alias("pr_auc"),
-        null_ratio(F.sum(wins), F.first("_P") * F.first("_N")).alias("roc_auc"),
+        null_ratio(F.sum(wins), F.first("_P").cast("double") * F.first("_N")).alias("roc_auc"),
         F.first("_P").cast("bigint").alias("positives"),
         F.first("_N").cast("bigint").alias("negatives"))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.wearline.workspace"
@@ -54,12 +52,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{workspace(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
-
-
-def local_path(uri: str) -> str:
-    """File-system path of a ``file:`` URI, for the few helpers that use Python file I/O."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return os.path.abspath(uri)

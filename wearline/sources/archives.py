@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -34,6 +35,17 @@ def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
             yield raw.decode("utf-8", errors="replace")
 
 
+def _damage(zf: zipfile.ZipFile, name: str) -> str | None:
+    """Why a member cannot be read to its end, found before any of its lines is emitted."""
+    try:
+        with zf.open(name) as fh:
+            while fh.read(1 << 20):
+                pass
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as exc:
+        return str(exc) or type(exc).__name__
+    return None
+
+
 def _unpack(select: Callable[[str], bool]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["archive_id", "path", "member", "line_no", "line", "error"]
@@ -50,22 +62,21 @@ def _unpack(select: Callable[[str], bool]):
                 for name in names:
                     if not select(name):
                         continue
-                    try:
-                        for n, line in enumerate(_member_lines(zf, name), start=1):
-                            rows.append((archive_id, path, name, n, line, None))
-                            if len(rows) >= BATCH_LINES:
-                                yield pd.DataFrame(rows, columns=cols)
-                                rows = []
-                    except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
-                        rows = [r for r in rows if r[2] != name]
-                        rows.append((archive_id, path, name, None, None, f"cannot read member: {exc}"))
+                    if damage := _damage(zf, name):
+                        rows.append((archive_id, path, name, None, None, f"cannot read member: {damage}"))
+                        continue
+                    for n, line in enumerate(_member_lines(zf, name), start=1):
+                        rows.append((archive_id, path, name, n, line, None))
+                        if len(rows) >= BATCH_LINES:
+                            yield pd.DataFrame(rows, columns=cols)
+                            rows = []
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)
     return run
 
 
 def unpack_archives(archives: DataFrame, select: Callable[[str], bool] = is_train_log) -> DataFrame:
-    """One row per line of each selected member, plus one error row per unreadable archive.
+    """One row per line of each selected member, plus one error row per unreadable archive or member.
 
     Each archive is opened by the task that holds its row; Python only inflates and splits
     the bytes, in Arrow batches.
