@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("engine_cycles", "log_lines", "log_archives", "scored_cycles", "experiment_runs",
+TABLES = ("engine_cycles", "service_cycles", "log_lines", "log_archives", "scored_cycles", "experiment_runs",
           "model_registry")
 
 

@@ -28,7 +28,7 @@ def test_tandem_training_logs_v1_and_reports_test_quality(spark, sf0001, small_p
         p = train.filter(F.col(label) == 1).count()
         assert r.pos_weight == pytest.approx((train.count() - p) / p)
         assert r.model_version == "v1"
-    reg = training.registry(spark)
+    reg = training.registry(spark, sf0001)
     entry = reg.latest("TURBOFAN_CRITICAL_ACTION", ["v1"])
     assert entry is not None and spark.read.parquet(entry["path"].rsplit("/", 1)[0] + "/input_example").count() == 100
 
@@ -41,7 +41,7 @@ def test_scoring_importance_and_reload(spark, sf0001, small_presets):
     assert len(imp) == 16
     for _, g in imp.groupby("model_name"):
         assert g.importance.sum() == pytest.approx(1.0, abs=1e-9) and sorted(g["rank"]) == list(range(1, 9))
-    entry = training.registry(spark).latest("TURBOFAN_EARLY_WARNING", ["v1"])
+    entry = training.registry(spark, sf0001).latest("TURBOFAN_EARLY_WARNING", ["v1"])
     again = training.B.score(PipelineModel.load(entry["path"]), training.telemetry.labelled_features(spark, sf0001),
                              "s").select("reading_id", "s").toPandas().set_index("reading_id").s
     assert (again.sort_index() - scored.set_index("reading_id").early_score.sort_index()).abs().max() < 1e-9
@@ -63,7 +63,7 @@ def test_tuned_release_and_strategy_laws(spark, sf0001, small_presets):
     for target in ("early_warning", "critical_action"):
         best = [r for r in comp if r.target == target and r.is_best]
         assert best and len({r.f2 for r in best}) == 1
-    reg = training.registry(spark)
+    reg = training.registry(spark, sf0001)
     assert reg.latest("TURBOFAN_EARLY_WARNING", ["v1_2"]) is not None
 
 
@@ -80,7 +80,7 @@ def test_ratio_sweep_sizes(spark, sf0001, small_presets):
 
 def test_batch_scoring_follows_stored_thresholds(spark, sf0001, small_presets):
     out = training.batch_scoring(spark, sf0001).toPandas()
-    reg = training.registry(spark)
+    reg = training.registry(spark, sf0001)
     cut = {label: (reg.latest(name)["metrics"] or {}).get("threshold", 0.5)
            for label, name in (("early_warning", "TURBOFAN_EARLY_WARNING"), ("critical_action", "TURBOFAN_CRITICAL_ACTION"))}
     assert ((out.early_score >= cut["early_warning"]).astype(int) == out.early_warning).all()
@@ -108,6 +108,6 @@ def test_engine_alerts_score_each_engines_latest_reading(spark, sf0001, small_pr
     assert set(alerts.reading_id) <= set(latest.reading_id)
     assert (alerts.decision != "normal").all()
     assert not alerts.duplicated(["batch_id", "source", "engine_id"]).any()
-    reg = training.registry(spark)
+    reg = training.registry(spark, sf0001)
     cut = (reg.latest("TURBOFAN_EARLY_WARNING")["metrics"] or {}).get("threshold", 0.5)
     assert ((alerts.early_score >= cut).astype(int) == alerts.early_warning).all()

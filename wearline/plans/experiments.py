@@ -37,12 +37,12 @@ def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_champions(spark: SparkSession, chosen: DataFrame) -> DataFrame:
     """Registers each champion under its target's model name, versioned by experiment, with
-    threshold, F2, recall and precision as metrics and the strategy as a tag."""
+    threshold, F2, recall and precision as metrics, and strategy and ratio as tags."""
     name = F.col("target")
     for target, model in MODEL_NAMES.items():
         name = F.when(F.col("target") == target, F.lit(model)).otherwise(name)
-    strategy = F.when(F.col("ratio").isNull(), F.col("strategy")).otherwise(
-        F.concat_ws("_", F.col("strategy"), F.col("ratio").cast("string")))
+    tags = F.map_filter(F.create_map(F.lit("strategy"), F.col("strategy"), F.lit("source"), F.lit("experiment_runs"),
+                                     F.lit("ratio"), F.col("ratio").cast("string")), lambda _, v: v.isNotNull())
     metrics = F.map_from_arrays(
         F.array(*[F.lit(m) for m in ("threshold", "f2", "recall", "precision")]),
         F.array(*[F.col(m).cast("double") for m in ("threshold", "f2", "recall", "precision")]))
@@ -53,7 +53,7 @@ def record_champions(spark: SparkSession, chosen: DataFrame) -> DataFrame:
         F.concat(F.lit("champion of "), F.col("experiment")).alias("comment"),
         F.lit(json.dumps({f: "double" for f in MODEL_FEATURES})).alias("input_schema"),
         metrics.alias("metrics"),
-        F.create_map(F.lit("strategy"), strategy, F.lit("source"), F.lit("experiment_runs")).alias("tags"),
+        tags.alias("tags"),
         F.lit(None).cast("map<string,double>").alias("importances"),
         F.current_timestamp().alias("logged_at"))
     return reg.ModelRegistry(spark, f"{run_folder(spark)}/champions").merge(entries)

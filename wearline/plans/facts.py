@@ -2,8 +2,8 @@
 
 A day's batch inserts the reading ids not seen on an earlier day; a known id would
 replace an identical stored row, so it changes nothing. The fact table is partitioned
-by the day a reading first arrived, and each day is written as its own partition: a
-restart that merges a day again rewrites the same rows.
+by the day a reading first arrived, and merges only add rows: a restart that merges a day
+again finds its ids stored and adds nothing.
 """
 
 from __future__ import annotations
@@ -57,15 +57,18 @@ def merge_day(spark: SparkSession, path: str, batch: DataFrame, day) -> int:
 
 
 def merge_backlog(feed: DataFrame, path: str) -> None:
-    """Merges every day of ``feed`` in one distributed write, as successive daily merges would:
-    each reading lands in the partition of the first day it arrived. Range partitioning on
-    (day, id) spreads a day holding a large share of the rows over several tasks."""
+    """Merges every day of ``feed`` into the stored table in one distributed write, as successive
+    daily merges would: ids already stored are skipped, and each new reading is added to the
+    partition of the first day it arrived. Range partitioning on (day, id) spreads a day
+    holding a large share of the rows over several tasks."""
+    stored = _stored_ids(feed.sparkSession, path)
+    if stored is not None:
+        feed = feed.join(stored, "reading_id", "left_anti")
     dated = feed.withColumn("ingest_date", utc_date(F.col("ingested_at")))
     first = dated.groupBy("reading_id").agg(F.min("ingest_date").alias("ingest_date"))
     rows = dated.join(first, ["reading_id", "ingest_date"], "left_semi").dropDuplicates(["reading_id"])
     (rows.select(*FACT_COLUMNS, "ingest_date").repartitionByRange("ingest_date", "reading_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").parquet(path))
+     .write.mode("append").partitionBy("ingest_date").parquet(path))
 
 
 def merge_report(feed: DataFrame) -> DataFrame:

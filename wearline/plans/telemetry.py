@@ -52,27 +52,27 @@ def core_build(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT
 
 def lifespan_mart(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Writes and returns the lifespan mart: failure cycle, linear and capped RUL per reading."""
-    mart = skew_safe_lifespan_mart(readings(spark, data_dir, spec, by_range=True), spec,
+    mart = skew_safe_lifespan_mart(readings(spark, data_dir, spec), spec,
                                    sizes_from=telemetry(spark, data_dir))
-    return save_table(mart, "marts", "mart_engine_lifespan", sort_by=[*spec.keys, *spec.order])
+    return save_table(mart, "marts", "mart_engine_lifespan", range_by=[*spec.keys, *spec.order],
+                      sort_by=[*spec.keys, *spec.order])
 
 
-def feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC,
-                 by_range: bool = False) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """The feature table as a lazy plan over the feed.
 
     Engines are windowed after one exchange on the engine key; engines with more readings
     than one task should hold are found by a per-engine count and computed in chunks.
     """
-    return skew_safe_feature_table(readings(spark, data_dir, spec, by_range=by_range), spec,
+    return skew_safe_feature_table(readings(spark, data_dir, spec), spec,
                                    sizes_from=telemetry(spark, data_dir))
 
 
 def feature_store_build(spark: SparkSession, data_dir: str,
                         spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Writes the predictive feature table sorted by engine and cycle and reports its rows."""
-    table = save_table(feature_rows(spark, data_dir, spec, by_range=True),
-                       "feature_store", "fs_predictive_features", sort_by=[*spec.keys, *spec.order])
+    table = save_table(feature_rows(spark, data_dir, spec), "feature_store", "fs_predictive_features",
+                       range_by=[*spec.keys, *spec.order], sort_by=[*spec.keys, *spec.order])
     log.info("feature_store.fs_predictive_features rows: %d", table.count())
     return table
 

@@ -8,6 +8,7 @@ registry, beside their saved pipelines, so that scoring jobs find model and thre
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 
@@ -33,12 +34,21 @@ UNDERSAMPLE_RATIO = 6
 SWEEP_RATIOS = (1, 3, 6, 8, 10)
 
 
+def feed_tag(spark: SparkSession, data_dir: str) -> str:
+    """Names a folder's telemetry feed as it is now; a feed that has changed gets another name."""
+    state = telemetry.telemetry(spark, data_dir).agg(
+        F.unix_micros(F.max("_metadata.file_modification_time")), F.count(F.lit(1))).head()
+    return hashlib.md5(f"{data_dir.rstrip('/')} {state[0]} {state[1]}".encode()).hexdigest()[:12]
+
+
 def _reuse(spark: SparkSession, data_dir: str, spec: TelemetrySpec) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), spec)
+    return (spark.sparkContext.applicationId, feed_tag(spark, data_dir), spec)
 
 
-def registry(spark: SparkSession) -> ModelRegistry:
-    return ModelRegistry(spark, run_folder(spark))
+def registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    """This run's models of one feed. Fits are deterministic, so a version that is trained again
+    on the same feed is refused without loss."""
+    return ModelRegistry(spark, f"{run_folder(spark)}/feeds/{feed_tag(spark, data_dir)}")
 
 
 def model_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
@@ -76,8 +86,8 @@ def _scored_test(model: PipelineModel, rows: DataFrame, label: str) -> DataFrame
     return B.score(model, test.select("reading_id", label, *DEFAULT_SPEC.features), "score")
 
 
-def _train_v1(spark: SparkSession, rows: DataFrame, spec: TelemetrySpec) -> list[dict]:
-    reg = registry(spark)
+def _train_v1(spark: SparkSession, data_dir: str, rows: DataFrame, spec: TelemetrySpec) -> list[dict]:
+    reg = registry(spark, data_dir)
     sample = splits.input_sample(rows, spec)
 
     def one(label: str) -> dict:
@@ -103,7 +113,7 @@ def tandem_classifier_training(spark: SparkSession, data_dir: str,
                                spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Fits the weighted early-warning and critical-action models (v1) on train engines,
     logs both, and reports their test quality at the default class."""
-    results = _train_v1(spark, model_rows(spark, data_dir, spec), spec)
+    results = _train_v1(spark, data_dir, model_rows(spark, data_dir, spec), spec)
     cols = [c.split()[0] for c in TANDEM_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in results], TANDEM_SCHEMA)
 
@@ -111,7 +121,7 @@ def tandem_classifier_training(spark: SparkSession, data_dir: str,
 def release_models(spark: SparkSession, data_dir: str, version: str = "v1",
                    spec: TelemetrySpec = DEFAULT_SPEC) -> dict[str, PipelineModel]:
     """The models of ``version`` registered in this run, trained first when absent."""
-    reg = registry(spark)
+    reg = registry(spark, data_dir)
     found = {label: reg.latest(MODEL_NAMES[label], [version]) for label in spec.labels}
     if any(v is None for v in found.values()):
         if version != "v1":
@@ -227,7 +237,7 @@ def threshold_tuned_release(spark: SparkSession, data_dir: str, spec: TelemetryS
     v1 at the default class, and releases them as v1_1."""
     rows = model_rows(spark, data_dir, spec)
     v1 = release_models(spark, data_dir, "v1", spec)
-    reg = registry(spark)
+    reg = registry(spark, data_dir)
 
     def one(label: str) -> tuple:
         model, _ = _fit_release(rows, label, B.DEEPER_RELEASE)
@@ -255,7 +265,7 @@ def strategy_comparison(spark: SparkSession, data_dir: str, spec: TelemetrySpec
     jobs = [(label, s) for label in spec.labels for s in STRATEGIES]
     key = _reuse(spark, data_dir, spec)
     results = B.run_parallel([lambda j=j: _evaluate(rows, j[0], j[1], reuse_key=key) for j in jobs])
-    reg = registry(spark)
+    reg = registry(spark, data_dir)
     out = []
     for label in spec.labels:
         mine = [r for r in results if r["target"] == label]
@@ -295,7 +305,7 @@ def ratio_sweep(spark: SparkSession, data_dir: str, label: str = "critical_actio
 def batch_scoring(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Scores every reading with the latest released tandem models at their stored
     thresholds and writes each reading's maintenance decision."""
-    reg = registry(spark)
+    reg = registry(spark, data_dir)
     entries = {label: reg.latest(MODEL_NAMES[label]) for label in spec.labels}
     if any(e is None for e in entries.values()):
         release_models(spark, data_dir, "v1", spec)
