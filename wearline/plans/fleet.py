@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearline.operators.ranking import descending_running_totals
 from wearline.sources.tables import read_table
 
 ENGINE = ("source", "engine_id")
@@ -28,12 +29,12 @@ def slope(value: str) -> Column:
 def larger_slopes(trends: DataFrame, value: str) -> DataFrame:
     """Rank of each distinct slope (6 decimals) among engines with a full trend, largest first.
 
-    Slopes are counted before they are ranked, so the ordered pass sees one row per value.
+    Slopes are counted first, and each range of values is ranked by its own task.
     """
     full = trends.where((F.col("readings") == TREND_READINGS) & F.col(value).isNotNull())
     counts = full.groupBy((F.round(value, 6) + F.lit(0.0)).alias("_slope")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.desc("_slope")).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("_slope", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("_rank"))
+    totals = descending_running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], "_slope", ["_n"])
+    return totals.select("_slope", (F.col("cum__n") - F.col("_n") + 1).alias("_rank"))
 
 
 def engine_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
