@@ -46,6 +46,25 @@ def test_rolling_stream_restarts_and_absorbs_late_readings(spark, sf0001, tmp_pa
     pd.testing.assert_frame_equal(a, c, check_dtype=False)
 
 
+def test_replayed_batch_leaves_other_engines_alone(spark, tmp_path):
+    def batch(engine, cycles):
+        return spark.createDataFrame([(100 * engine + c, "fleet", engine, c, float(c * c), 1.0, 2.0) for c in cycles],
+                                     "reading_id long, source string, engine_id long, cycle long, "
+                                     "hpc_outlet_temp double, physical_core_speed double, bypass_ratio double")
+
+    sink = jobs.RollingFeatureSink(str(tmp_path / "stream"))
+    first = batch(1, range(1, 13)).union(batch(2, [1, 2, 4, 5, 6, 7, 8, 9]))
+    late = batch(2, [3, 4])
+    sink(first, 0)
+    for _ in range(2):
+        sink(late, 1)
+        changed = spark.read.parquet(sink.features_path).where("_batch = 1")
+        # The late cycle 3 changes its own features and those of the four cycles after it.
+        assert sorted(r.reading_id for r in changed.collect()) == [203, 204, 205, 206, 207]
+        want = rolling_features(first.union(late).dropDuplicates(["reading_id"]))
+        assert sorted(sink.current(spark).collect()) == sorted(want.collect())
+
+
 def test_raw_ingest_stream_loads_each_line_once(spark, sf001):
     from wearline.plans import ingest_sql
     first = jobs.raw_ingest_stream(spark, sf001, "log_lines*.parquet")

@@ -21,14 +21,14 @@ def rolling_columns(spec: TelemetrySpec = DEFAULT_SPEC) -> list[Column]:
     return [stats[stat](F.col(src)).over(frame).alias(name) for name, src, stat in spec.rolling]
 
 
-def rolling_features(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+def rolling_features(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, *more: Column) -> DataFrame:
     """Keys, cycle, the raw feature sensors and the rolling features; no life column.
 
-    It needs no failure, so it serves engines still in service.
+    It needs no failure, so it serves engines still in service. Columns in ``more`` follow.
     """
     id_cols = [spec.reading_id] if spec.reading_id not in spec.keys else []
     raw = [name for name in spec.features if name not in {n for n, _, _ in spec.rolling}]
-    return readings.select(*id_cols, *spec.keys, spec.cycle, *raw, *rolling_columns(spec))
+    return readings.select(*id_cols, *spec.keys, spec.cycle, *raw, *rolling_columns(spec), *more)
 
 
 def feature_table(readings: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
