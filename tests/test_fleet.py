@@ -9,10 +9,12 @@ from support import assert_same, duck
 from wearline.plans import facts, fleet, fleet_sql, telemetry
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [(fleet.engine_health_trend, fleet_sql.HEALTH_TREND_SQL),
                                       (fleet.fleet_survival, fleet_sql.SURVIVAL_SQL),
-                                      (fleet.alert_lead_times, fleet_sql.LEAD_TIMES_SQL)])
+                                      (fleet.alert_lead_times, fleet_sql.LEAD_TIMES_SQL),
+                                      (fleet.condition_normalised_sensors, fleet_sql.NORMALISED_SENSORS_SQL),
+                                      (fleet.sensor_screening, fleet_sql.SENSOR_SCREENING_SQL)])
 def test_fleet_job_matches_sql(spark, data, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
     assert_same(job(spark, folder), duck(folder), sql)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.columns import capped
 from wearline.operators.ranking import descending_running_totals
-from wearline.sources.tables import read_table
+from wearline.sources.tables import read_table, save_table
+from wearline.spec import DEFAULT_SPEC, MART_SENSORS, SENSORS
 
 ENGINE = ("source", "engine_id")
 #: Readings that an engine's recent trend covers.
@@ -97,3 +99,62 @@ def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", "model_version", *ENGINE, "failure_cycle", "first_alert_cycle",
         (F.col("failure_cycle") - F.col("first_alert_cycle")).alias("lead_cycles"),
         F.col("first_alert_cycle").isNull().alias("missed"), "false_alarms")
+
+
+def condition_normalised_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The degradation sensors as standard scores within each reading's flight condition.
+
+    Mean and deviation of every condition are written to ``core.condition_sensors``, so that
+    later readings can be normalised alike. A sensor that never varies in a condition scores 0.
+    """
+    readings = (read_table(spark, data_dir, "engine_cycles").dropDuplicates(["reading_id"])
+                .select("reading_id", *ENGINE, "cycle", *MART_SENSORS, flight_condition().alias("flight_condition")))
+    spread = {s: F.when(F.min(s) == F.max(s), 0.0).otherwise(F.stddev_samp(s)) for s in MART_SENSORS}
+    norms = save_table(
+        readings.where("flight_condition is not null").groupBy("flight_condition").agg(
+            *[F.avg(s).alias(f"{s}_mean") for s in MART_SENSORS],
+            *[deviation.alias(f"{s}_deviation") for s, deviation in spread.items()]),
+        "core", "condition_sensors")
+
+    def scored(sensor: str) -> Column:
+        apart, deviation = F.col(sensor) - F.col(f"{sensor}_mean"), F.col(f"{sensor}_deviation")
+        return F.when(deviation == 0, apart * 0).otherwise(apart / F.nullif(deviation, F.lit(0.0))).alias(sensor)
+
+    return readings.join(norms, "flight_condition", "left").select(
+        "reading_id", *ENGINE, "cycle", *map(scored, MART_SENSORS))
+
+
+def _life_moments(sensor: str) -> Column:
+    """Sums over one flight condition from which a sensor's correlation with ``life`` follows."""
+    n, life = F.count(sensor), F.when(F.col(sensor).isNotNull(), F.col("life"))
+    return F.struct(
+        F.lit(sensor).alias("sensor"), (F.min(sensor) < F.max(sensor)).alias("varies"), n.alias("n"),
+        F.sum(life).alias("life"), F.sum(life * life).alias("squares"), F.min(life).alias("least"),
+        F.max(life).alias("most"), (F.covar_pop("life", sensor) * n).alias("shared"),
+        (F.var_pop(sensor) * n).alias("spread")).alias(sensor)
+
+
+def sensor_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each sensor follows capped remaining life once flight conditions are evened out.
+
+    A sensor's deviations from its condition's mean add up to zero there, so sums per condition
+    give the correlation, and no reading is joined with a mean.
+    """
+    feed = read_table(spark, data_dir, "engine_cycles")
+    failures = feed.groupBy(*ENGINE).agg(F.max("cycle").alias("_failure"))
+    life = capped(F.col("_failure") - F.col("cycle"), DEFAULT_SPEC.rul_cap).cast("bigint")
+    readings = (feed.select("reading_id", *ENGINE, "cycle", *SENSORS, flight_condition().alias("_condition"))
+                .where("_condition is not null").dropDuplicates(["reading_id"]).join(failures, list(ENGINE))
+                .select("_condition", life.alias("life"), *SENSORS))
+    sums = readings.groupBy("_condition").agg(*map(_life_moments, SENSORS)).select(F.inline(F.array(*SENSORS)))
+    total = sums.where("varies").groupBy("sensor").agg(
+        F.sum("n").alias("readings"), F.min("least").alias("least"), F.max("most").alias("most"),
+        F.sum("shared").alias("shared"), F.sum("spread").alias("spread"),
+        (F.sum("squares") - F.sum("life") * F.sum("life").cast("double") / F.sum("n")).alias("life_spread"))
+    correlation = F.when(F.col("least") < F.col("most"),
+                         F.col("shared") / F.sqrt(F.col("spread") * F.col("life_spread")))
+    every = spark.range(1).select(F.explode(F.array(*map(F.lit, SENSORS))).alias("sensor"))
+    return every.join(total, "sensor", "left").select(
+        "sensor", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
+        # Rounding may carry a perfect correlation past 1.
+        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"))

@@ -1,5 +1,7 @@
 """The fleet jobs' results stated as plain SQL over the input tables."""
 
+from wearline.spec import MART_SENSORS, SENSORS
+
 HEALTH_TREND_SQL = """
 WITH r AS (
   SELECT DISTINCT ON (reading_id) source, engine_id, cycle, reading_id, hpc_outlet_temp t, physical_core_speed s,
@@ -41,3 +43,31 @@ a AS (SELECT model_name, model_version, source, engine_id, min(cycle) FILTER (al
 SELECT *, failure_cycle - first_alert_cycle lead_cycles, first_alert_cycle IS NULL missed
 FROM a JOIN f USING (source, engine_id)
 """
+
+CONDITION_READINGS = """
+r AS (
+  SELECT DISTINCT ON (reading_id) *, round(altitude_setting) a, round(throttle_resolver_angle) h,
+         round(mach_number_setting, 2) m
+  FROM engine_cycles)"""
+
+NORMALISED_SENSORS_SQL = f"""
+WITH {CONDITION_READINGS}
+SELECT reading_id, source, engine_id, cycle, {", ".join(
+    f"CASE WHEN a + h + m IS NULL OR {s} IS NULL THEN NULL WHEN min({s}) OVER c = max({s}) OVER c THEN 0 "
+    f"ELSE ({s} - avg({s}) OVER c) / stddev_samp({s}) OVER c END AS {s}" for s in MART_SENSORS)}
+FROM r WINDOW c AS (PARTITION BY a, h, m)
+"""
+
+SENSOR_SCREENING_SQL = f"""
+WITH {CONDITION_READINGS},
+life AS (SELECT source, engine_id, max(cycle) failure FROM engine_cycles GROUP BY ALL),
+long AS (
+  SELECT least(failure - cycle, 130) life, a, h, m, unnest([{", ".join(f"'{s}'" for s in SENSORS)}]) sensor,
+         unnest([{", ".join(SENSORS)}]) AS value
+  FROM r JOIN life USING (source, engine_id) WHERE a + h + m IS NOT NULL),
+used AS (
+  SELECT sensor, life, value - avg(value) OVER c AS centred FROM long WHERE value IS NOT NULL
+  WINDOW c AS (PARTITION BY sensor, a, h, m) QUALIFY min(value) OVER c < max(value) OVER c)
+SELECT sensor, count(centred) readings, corr(life, centred) correlation
+FROM (SELECT unnest([{", ".join(f"'{s}'" for s in SENSORS)}]) sensor) LEFT JOIN used USING (sensor) GROUP BY sensor
+"""
