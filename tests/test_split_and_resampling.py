@@ -153,3 +153,17 @@ def test_seeded_shuffle_is_partition_free(spark):
     a = [r.k for r in seeded_shuffle(df, "k").collect()]
     b = [r.k for r in seeded_shuffle(df.repartition(7), "k").collect()]
     assert a == b and sorted(a) == list(range(500)) and a != list(range(500))
+
+
+def test_undersampling_job_keeps_six_negatives_per_positive(spark, sf001):
+    from wearline.plans import resampling
+    rows = resampling.undersample_negatives(spark, sf001).select("reading_id", "label").toPandas()
+    assert rows.reading_id.is_unique
+    assert (rows.label == 0).sum() == 6 * (rows.label == 1).sum() > 0
+
+
+def test_approximate_neighbour_job_finds_nine_in_ten(spark, sf0001):
+    from wearline.plans import resampling
+    exact, near = ({(r.reading_id, r.neighbour_id) for r in job(spark, sf0001).collect()}
+                   for job in (resampling.minority_neighbours, resampling.approx_minority_neighbours))
+    assert exact and len(exact & near) >= 0.9 * len(exact)

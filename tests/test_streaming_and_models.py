@@ -91,11 +91,12 @@ def _trend(spark, n_engines=60, life=80):
     return df.withColumn("core_speed_std_5", F.lit(None).cast("double"))
 
 
-def test_model_learns_trend_and_reloads(spark, tmp_path):
+@pytest.mark.parametrize("most_rows", [B.MOST_TRAINING_ROWS, 2000])
+def test_model_learns_trend_and_reloads(spark, tmp_path, most_rows):
     rows = _trend(spark)
     train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
     preset = B.BoostingPreset(trees=5, depth=3, rate=0.3, weighted=True)
-    model, facts = B.fit_boosted(train, "critical_action", preset)
+    model, facts = B.fit_boosted(train, "critical_action", preset, most_rows=most_rows)
     assert facts["pos_weight"] == pytest.approx(64 / 16)
     scored = B.score(model, test, "score").toPandas()
     y = scored.critical_action

@@ -24,6 +24,8 @@ from wearline.spec import MODEL_FEATURES, ZERO_FILLED_FEATURES
 
 ROWS_PER_TRAINING_PARTITION = 200_000
 NODE_CACHE_ROWS = 1_000_000
+#: Rows that a fit uses at most; a larger training side is sampled.
+MOST_TRAINING_ROWS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -77,16 +79,15 @@ def positive_weight(positives: int, negatives: int) -> float | None:
     return None if positives == 0 else negatives / positives
 
 
-def _training_partitions(rows: int, parallelism: int) -> int:
-    return max(1, min(parallelism * 4, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
-
-
 def fit_boosted(train_rows: DataFrame, label: str, preset: BoostingPreset,
                 prep: PipelineModel | None = None, features: Sequence[str] = MODEL_FEATURES,
-                counts: tuple[int, int] | None = None) -> tuple[PipelineModel, dict]:
+                counts: tuple[int, int] | None = None,
+                most_rows: int = MOST_TRAINING_ROWS) -> tuple[PipelineModel, dict]:
     """Fits fill stages (unless given) and a GBT for ``label``; returns the model and facts.
 
     With a weighted preset, positive rows weigh negatives / positives of ``train_rows``.
+    Boosting reads its rows once per tree level, so of more than ``most_rows`` it gets a seeded
+    sample of about that size; fill values, weights and facts come from all rows.
     """
     spark = train_rows.sparkSession
     checkpoint_dir(spark)
@@ -100,13 +101,15 @@ def fit_boosted(train_rows: DataFrame, label: str, preset: BoostingPreset,
         prepared = prepared.withColumn(
             f"{p}weight", F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0)))
     total = pos + neg
-    parts = _training_partitions(total, spark.sparkContext.defaultParallelism)
+    if total > most_rows:
+        prepared = prepared.sample(most_rows / total, preset.seed)
+    used = min(total, most_rows)
     prepared = prepared.select(f"{p}features", f"{p}label", *([f"{p}weight"] if weight is not None else []))
-    prepared = prepared.repartition(parts)
+    prepared = prepared.repartition(max(1, math.ceil(used / ROWS_PER_TRAINING_PARTITION)))
     gbt = GBTClassifier(
         featuresCol=f"{p}features", labelCol=f"{p}label", predictionCol=f"{p}prediction",
         maxIter=preset.trees, maxDepth=preset.depth, stepSize=preset.rate, seed=preset.seed,
-        maxBins=preset.bins, cacheNodeIds=total > NODE_CACHE_ROWS, checkpointInterval=10)
+        maxBins=preset.bins, cacheNodeIds=used > NODE_CACHE_ROWS, checkpointInterval=10)
     gbt = gbt.setProbabilityCol(f"{p}probability").setRawPredictionCol(f"{p}raw")
     if weight is not None:
         gbt = gbt.setWeightCol(f"{p}weight")

@@ -58,13 +58,14 @@ def descending_running_totals(df: DataFrame, group_cols: Sequence[str], order_co
 
 def flag_smallest(df: DataFrame, group_cols: Sequence[str], draw_col: str, tie_cols: Sequence[str],
                   quotas: DataFrame, quota_col: str = "quota", bins: int = 4096,
-                  flag: str = "selected") -> DataFrame:
+                  flag: str = "selected", only: bool = False) -> DataFrame:
     """Flags, in each group, exactly ``quota`` rows with the smallest (draw, ties).
 
     ``draw_col`` is a uniform value in [0, 1). Rows are counted per (group, bin of the
     draw) in one aggregation; the running counts over that small table give each group's
-    cut-off bin, and only rows inside the cut-off bin are ranked, by their own window.
-    Which rows are chosen depends on the data only, never on the partitioning.
+    cut-off bin, and the rank inside that bin decides about its rows.
+    Which rows are chosen depends on the data only, never on the partitioning. With ``only``,
+    the other rows are left out, most of them before any ranking.
     """
     g = list(group_cols)
     binned = df.withColumn("_bin", F.least(F.floor(F.col(draw_col) * bins), F.lit(bins - 1)).cast("int"))
@@ -78,12 +79,15 @@ def flag_smallest(df: DataFrame, group_cols: Sequence[str], draw_col: str, tie_c
         .otherwise(F.lit("cut")).alias("_side"),
         (F.col("_q") - (F.col("_cum") - F.col("_n"))).alias("_need"))
     joined = binned.join(cut, [*g, "_bin"], "left")
+    if only:
+        joined = joined.where("_side != 'out'")
     within = Window.partitionBy(*g, "_bin").orderBy(F.col(draw_col), *[F.col(t) for t in tie_cols])
     ranked = joined.withColumn(
         "_rank", F.when(F.col("_side") == "cut", F.row_number().over(within)))
-    return ranked.withColumn(
+    flagged = ranked.withColumn(
         flag, (F.col("_side") == "in") | ((F.col("_side") == "cut") & (F.col("_rank") <= F.col("_need")))
     ).drop("_bin", "_side", "_need", "_rank")
+    return flagged.where(F.col(flag)) if only else flagged
 
 
 def global_row_number(df: DataFrame, order_col: str, out: str = "row_index", ranges: int = 64) -> DataFrame:
