@@ -110,6 +110,19 @@ def test_rules_match_plain_counts(spark):
     assert judge_documents(docs.limit(0), trusted).count() == 0
 
 
+@pytest.mark.parametrize("size, least_junk", [("sf0.001", 0), ("sf0.01", 0.8)])
+def test_rules_keep_clean_text_without_a_label(spark, data_root, size, least_junk):
+    docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet")
+    held = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+    rated = {r.doc_id: r for r in labels.withColumn("held", held).collect()}
+    judged = judge_documents(docs, labels.where(~held & F.expr("quality = 1 and toxic = 0"))).collect()
+    verdicts = [(rated[r.doc_id], r.kept) for r in judged if r.doc_id in rated and not r.base_failed]
+    assert {kept for label, kept in verdicts if label.held and label.quality == 1 and label.toxic == 0} == {True}
+    junk = [kept for label, kept in verdicts if label.quality == 0]
+    assert junk.count(False) >= least_junk * len(junk)
+
+
 def test_models_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
