@@ -18,7 +18,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return keep_graded(docs, ratings(read_table(spark, data_dir, "labels")))
+    # The rules leave hardly any junk to learn from, so the model is fitted to the original documents.
+    return keep_graded(docs, ratings(read_table(spark, data_dir, "labels")), examples=read_table(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

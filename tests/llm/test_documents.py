@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import quality_classifier
 from wearline.llm.components import connected_components
 from wearline.llm.decontamination import drop_leaking, find_leaks
 from wearline.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicates, simhash
@@ -134,6 +135,15 @@ def test_models_on_held_out_labels(spark, data_root):
     assert scored.agg(F.avg(((F.col("toxicity.score") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0] > 0.97
 
 
+def test_classifier_stage_learns_from_all_labelled_documents(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rated = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    unknown = rated.select((-1 - F.col("doc_id")).alias("doc_id"), "text", "quality")
+    count = lambda docs: {r.quality: r["count"] for r in docs.groupBy("quality").count().collect()}
+    before, after = count(unknown), count(quality_classifier(spark, unknown, folder))
+    assert after.get(0, 0) < 0.1 * before[0] and after[1] > 0.95 * before[1]
+
+
 def test_models_take_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (2, "", 2), (None, "a. b", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")

@@ -85,18 +85,21 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 
 def grade_documents(docs: DataFrame, rated: DataFrame, grades: int = 3, wanted: int = 1,
-                    most_rows: int = MOST_ROWS) -> DataFrame:
+                    most_rows: int = MOST_ROWS, examples: DataFrame | None = None) -> DataFrame:
     """``docs`` with a struct column ``grade``: expected (grade), tail (P(grade >= wanted)) and kept.
 
     The model is fitted to ``rated`` (doc_id, label from 0 to ``grades - 1``), of which at most
-    ``most_rows`` are used, and scores whole texts. A document is kept if its tail probability
-    is 0.5 or more.
+    ``most_rows`` are used, and scores whole texts. The texts of rated documents are those in
+    ``examples`` (doc_id, text), by default ``docs``; if ``docs`` was filtered before, give the
+    unfiltered table, or the model sees too little junk. A document is kept if its tail
+    probability is 0.5 or more.
 
     NULL and empty texts get the grade of a text without evidence. Repeated rows are graded
     one by one, and an empty table gives none. Without ratings every grade is the same and all
     documents are kept. The new column is the last; an older one called ``grade`` keeps its name.
     """
-    model = docs.sparkSession.sparkContext.broadcast(OrdinalModel.fit(labelled_sample(docs, rated, most_rows), grades))
+    sample = labelled_sample(docs if examples is None else examples, rated, most_rows)
+    model = docs.sparkSession.sparkContext.broadcast(OrdinalModel.fit(sample, grades))
 
     @F.arrow_udf("struct<expected:double,tail:double,kept:boolean>")
     def grade(texts: pa.Array) -> pa.Array:
@@ -108,7 +111,8 @@ def grade_documents(docs: DataFrame, rated: DataFrame, grades: int = 3, wanted:
     return docs.withColumn(free_name(docs, "grade"), grade("text"))
 
 
-def keep_graded(docs: DataFrame, rated: DataFrame, grades: int = 3, wanted: int = 1) -> DataFrame:
+def keep_graded(docs: DataFrame, rated: DataFrame, grades: int = 3, wanted: int = 1,
+                examples: DataFrame | None = None) -> DataFrame:
     """``docs`` without the rows that ``grade_documents`` does not keep."""
-    graded = grade_documents(docs, rated, grades, wanted)
+    graded = grade_documents(docs, rated, grades, wanted, examples=examples)
     return graded.where(F.col(graded.columns[-1])["kept"]).select(*docs.columns)
