@@ -72,6 +72,13 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash("A b", 4) == simhash("a  B", 4)
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    texts = [prose(k, 200) for k in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (None, texts[3]), (None, None), (4, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (4, "")])
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     item, near = prose(1, 40), prose(1, 40).split()
     near[-1] = "other"

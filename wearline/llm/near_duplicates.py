@@ -41,13 +41,16 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a signed long) of every whole text."""
+    """``docs`` with the fingerprint (64 bits as a signed long) of every whole text in place of ``text``."""
+    keys = [c for c in docs.columns if c != "text"]
+    names = [*keys, "fingerprint"]
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([simhash(t.as_py(), shingle) for t in batch[1]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found)], names=["doc_id", "fingerprint"])
+            found = np.array([simhash(t.as_py(), shingle) for t in batch[len(keys)]], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.select(*keys, "text").mapInArrow(hashed, docs.select(*keys).schema.add("fingerprint", "long"))
 
 
 def _signed(value: int) -> int:
@@ -101,6 +104,14 @@ def close_pairs(points: DataFrame, max_bits: int, crowded: int = 1000) -> DataFr
     return pairs.union(stars).distinct()
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Every distinct fingerprint with its component and the smallest value of ``first`` among its rows."""
+    points = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    linked = connected_components(close_pairs(points.select("fingerprint"), max_bits))
+    return (points.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Groups of near copies in ``docs`` (doc_id, text): doc_id, fingerprint and component_id.
 
@@ -112,23 +123,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     a row. A NULL doc_id takes no part in the minimum, and a component of such rows alone
     has a NULL id. An empty table gives an empty result; other columns are ignored.
     """
-    prints = written(fingerprints(docs, shingle), "fingerprints")
-    points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = connected_components(close_pairs(points.select("fingerprint"), max_bits))
-    rooted = (points.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    prints = written(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
+    rooted = _rooted(prints, F.col("doc_id"), max_bits)
     smallest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
     found = rooted.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one row of every component: that of its smallest doc_id.
+    """``docs`` with one row of every component: that of its smallest doc_id, NULL being the largest.
 
-    Of several rows with that doc_id any one stays. Components whose rows all have a NULL
-    doc_id keep one row between them.
+    Of several texts with that doc_id the one with the smallest MD5 digest stays, and of equal
+    rows any one. Different texts thus stay apart also where they share a doc_id or have none.
     """
-    kept = near_duplicates(docs, shingle, max_bits).select("component_id").distinct()
-    name = free_name(docs, "component_id")
-    kept = kept.withColumnRenamed("component_id", name)
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept[name]), "left_semi").dropDuplicates(["doc_id"])
+    id_name, digest_name = free_name(docs, "kept_id"), free_name(docs, "kept_digest")
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    keyed = docs.select("doc_id", digest.alias("digest"), "text")
+    prints = written(fingerprints(keyed, shingle), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    kept = (_rooted(prints, order, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias(id_name), F.col("first.digest").alias(digest_name)))
+    same = docs["doc_id"].eqNullSafe(kept[id_name]) & (digest == kept[digest_name])
+    return docs.join(kept, same).dropDuplicates([id_name, digest_name]).select(*docs.columns)
