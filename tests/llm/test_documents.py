@@ -95,6 +95,14 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert drop_leaking(docs, items.limit(0)).count() == len(rows)
 
 
+def test_leaks_of_truncated_items_are_found(spark):
+    item = prose(1, 59).split()
+    docs = spark.createDataFrame([(1, " ".join(item[:-5])), (2, " ".join(item[:30])), (3, " ".join(item[:3]))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: [tuple(leak) for leak in r.leaks] for r in find_leaks(docs, items).collect()}
+    assert found == {1: [(10, 50 / 55, 0, 54)], 2: [], 3: []}
+
+
 def statistics(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words = word.findall(text or "")

@@ -85,7 +85,8 @@ class BenchmarkIndex:
         words = words_of(text)
         ids = np.fromiter(map(self.vocabulary.get, words, iter(int, 1)), np.int64, len(words))
         found: dict[int, tuple[float, int]] = {}
-        for size, starts in self._windows(ids):
+        for length, starts in self._windows(ids):
+            size = min(length, len(words))
             lo, hi = int(starts[0]), int(starts[-1]) + size
             signs = self.signs[ids[lo:hi]]
             for i in np.flatnonzero(ids[lo:hi] == 0):
@@ -95,21 +96,23 @@ class BenchmarkIndex:
             near = np.zeros((len(starts), len(self.items)), bool)
             for block in range(8):
                 near |= self.blocks[block, prints[:, block]]
-            window, item = np.nonzero(near & (self.sizes == size))
+            window, item = np.nonzero(near & (self.sizes == length))
             apart = np.bitwise_count(prints[window] ^ self.prints[item]).sum(1)
             for w, k in zip(window[apart <= RADIUS].tolist(), item[apart <= RADIUS].tolist()):
                 first = int(starts[w])
                 alike = similarity(self.counts[k], self._shingles(words[first:first + size]))
                 if alike >= self.least and (k not in found or alike > found[k][0]):
                     found[k] = (alike, first)
-        rows = [{"item_id": self.items[k][0], "similarity": alike, "first_word": first, "n_words": len(self.items[k][1])}
+        rows = [{"item_id": self.items[k][0], "similarity": alike, "first_word": first,
+                 "n_words": min(len(self.items[k][1]), len(words))}
                 for k, (alike, first) in found.items()]
         return sorted(rows, key=lambda r: (r["first_word"], r["item_id"] is None, r["item_id"]))
 
     def _windows(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Starts of the windows of each item's size that share a shingle with an item of it.
 
-        All others have similarity 0, so leaving them out loses nothing.
+        All others have similarity 0, so leaving them out loses nothing. A text shorter than an
+        item is one window, unless it has too few shingles to be ``least`` similar.
         """
         runs: dict[int, list[np.ndarray]] = {}
         for size in {min(self.shingle, int(n)) for n in self.sizes}:
@@ -123,11 +126,11 @@ class BenchmarkIndex:
             place = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
             for p, k in zip(at[self.known[place] == keys].tolist(), place[self.known[place] == keys].tolist()):
                 for length in self.lengths[k]:
-                    if min(self.shingle, length) == size and length <= len(ids):
+                    if min(self.shingle, length) == size and (len(ids) - size + 1) / (length - size + 1) >= self.least:
                         runs.setdefault(length, []).append((p + size - length, p))
         for length, spans in runs.items():
             starts = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in spans]))
-            starts = starts[(starts >= 0) & (starts <= len(ids) - length)]
+            starts = starts[(starts >= 0) & (starts <= max(len(ids) - length, 0))]
             for part in np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1):
                 if len(part):
                     yield length, part
@@ -149,7 +152,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: f
     """``docs`` with an array ``leaks``: the benchmark items (item_id, text) found in each text.
 
     Words are lower-cased and separated by white space. Every window with as many words as an
-    item gets a SimHash fingerprint of its words. Fingerprints of eight one-byte blocks find
+    item, or the whole of a shorter text, gets a SimHash fingerprint of its words. Fingerprints of eight one-byte blocks find
     all items within ``RADIUS`` bits: one block of such a pair differs in one bit at most. A
     candidate counts if the weighted Jaccard similarity of its ``shingle``-word shingles is
     ``least`` or more. Each leak names the item, its similarity, the first word and the size
