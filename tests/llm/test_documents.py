@@ -180,6 +180,18 @@ def test_blocks_reach_aliases_and_allows_win(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_blocks_reach_relative_and_quoted_targets(spark):
+    canonical = lambda target: f'<link rel="canonical" href="{target}">'
+    refresh = lambda target: f'<meta http-equiv="refresh" content="0; url={target}">'
+    rows = [(1, "http://bad.net/x", ""), (2, "https://a.org/1", canonical("//bad.net/x")), (3, "http://b.org/1", refresh("'http://bad.net/x'")),
+            (4, "http://c.org/hub.html", canonical("http://bad.net/x")), (5, "http://c.org/d/e?n=1", canonical("../hub.html")),
+            (6, "http://c.org", refresh("hub.html#top")), (7, "http://c.org/d/f", canonical("hub.html")), (8, "http://c.org/d/g?n=2", canonical("#top")),
+            (9, "http://c.org/d/h", canonical("/d/../hub.html")), (10, "http://c.org/d/g", canonical("mailto:x"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id for r in judge_urls(pages, [("bad.net/", "block")]).collect() if r.verdict == "block"}
+    assert found == {1, 2, 3, 4, 5, 6, 9}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(10)]
     before, after = lookup_table(names, 10_007), lookup_table(names[:-1], 10_007)

@@ -14,7 +14,7 @@ from wearline.llm.components import connected_components
 TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|ref)"
 #: Tags that name another address of the same page.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?\s*[\d.]*\s*;\s*url\s*=\s*([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?\s*[\d.]*\s*;\s*url\s*=\s*["']?\s*([^"'\s>]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -51,20 +51,41 @@ def clean_address(url: Column) -> Column:
                     .otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` parts followed."""
+    closed = F.regexp_replace(path, r"(^|/)(\.\.?)$", "$1$2/")
+    step = lambda kept, part: (F.when(part == ".", kept).when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+                               .otherwise(F.concat(kept, F.array(part))))
+    return F.array_join(F.aggregate(F.split(closed, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def link_target(target: Column, url: Column) -> Column:
+    """The whole address that ``target`` names on the page at ``url``; NULL for an empty target."""
+    def resolved(t: Column) -> Column:
+        site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+        path, rest = F.regexp_extract(t, r"^[^?#]*", 0), F.regexp_extract(t, r"(?s)^[^?#]*(.*)", 1)
+        folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"(?s)^/(.*/)", 1))
+        whole = F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(folder, path))
+        return (F.when(t == "", F.lit(None)).when(F.rlike(t, F.lit(r"^[A-Za-z][A-Za-z0-9+.\-]*:")), t)
+                .when(F.startswith(t, F.lit("//")), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), t))
+                .when(F.startswith(t, F.lit("#")), url)
+                .when(F.startswith(t, F.lit("?")), F.concat(site, url_path(url), t))
+                .otherwise(F.concat(site, _without_dots(whole), rest)))
+
+    return F.transform(F.array(target), resolved)[0]
+
+
 def alias_links(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Links between urls and clean addresses that make urls of one page meet.
 
     A url leads to its clean address, as servers redirect its variants, and to that of the
-    target in its page's canonical link or refresh tag (one that starts with ``/`` is on the
-    same host) or in ``redirects``.
+    target in its page's canonical link or refresh tag (a relative one is resolved against the
+    page's url) or in ``redirects``.
     """
     url = F.col("url")
     pairs = []
     for pattern in (CANONICAL, REFRESH):
-        target = F.regexp_extract("html", pattern, 1)
-        local = F.startswith(target, F.lit("/")) & ~F.startswith(target, F.lit("//"))
-        pairs.append(pages.select("url", F.when(local, F.concat(F.lit("http://"), url_host(url), target))
-                                  .otherwise(target).alias("target")))
+        pairs.append(pages.select("url", link_target(F.regexp_extract("html", pattern, 1), url).alias("target")))
     if redirects is not None:
         pairs.append(redirects.toDF("url", "target"))
     real = [F.contains(c, F.lit("://")) for c in ("url", "target")]
