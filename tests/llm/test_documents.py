@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import quality_classifier
 from wearline.llm.components import connected_components
-from wearline.llm.decontamination import drop_leaking, find_leaks
+from wearline.llm.decontamination import _bits, drop_leaking, find_leaks
 from wearline.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicates, simhash
 from wearline.llm.quality_model import grade_documents, keep_graded, ratings
 from wearline.llm.quality_rules import judge_documents, keep_good_documents
@@ -103,6 +103,11 @@ def test_leaks_of_truncated_items_are_found(spark):
     assert found == {1: [(10, 50 / 55, 0, 54)], 2: [], 3: []}
 
 
+def test_all_bits_of_a_word_vary():
+    halves = {tuple(bits[:32] * bits[32:]) for bits in map(_bits, (f"w{k:03d}" for k in range(500)))}
+    assert len(halves) == 500
+
+
 def statistics(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words = word.findall(text or "")

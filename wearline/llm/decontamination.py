@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wearline.llm.storage import free_name
 
@@ -27,9 +27,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def _bits(word: str) -> np.ndarray:
-    """64 signs of a word, from two checksums."""
-    data = word.encode()
-    value = np.array([crc32(data), crc32(data, 0x9E3779B9)], "<u4")
+    """64 signs of a word, from the bits of its hash."""
+    value = np.array([xxh64_intdigest(word.encode())], "<u8")
     return np.unpackbits(value.view(np.uint8)).astype(np.int32) * 2 - 1
 
 
