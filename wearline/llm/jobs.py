@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wearline.llm.chat_format import digest_conversations, format_conversations
 from wearline.llm.decontamination import find_leaks
+from wearline.llm.fill_in_middle import fill_in_middle, original_text
+from wearline.llm.importance import resample
+from wearline.llm.languages import identify_languages
 from wearline.llm.near_duplicates import near_duplicates
 from wearline.llm.packing import pack_documents
 from wearline.llm.quality_model import grade_documents, ratings
@@ -97,3 +100,25 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations for chat training and digest what their ids and masks hold."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return digest_conversations(format_conversations(turns, ranks), ranks)
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document when a twentieth is drawn to resemble the benchmark."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of the documents that name theirs."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score",
+                        F.size("language.runs").alias("runs"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-middle text, with digests of that text and of what it restores to."""
+    changed = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    output, form = F.col("fim.output"), F.col("fim.form")
+    return changed.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                          F.sha2(output, 256).alias("output_sha256"), F.sha2(original_text(output, form), 256).alias("restored_sha256"))
