@@ -16,6 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ class BoostingPreset:
 FIRST_RELEASE = BoostingPreset(trees=200, depth=6, rate=0.1, weighted=True)
 DEEPER_RELEASE = BoostingPreset(trees=300, depth=7, rate=0.08, weighted=True)
 EXPERIMENT = BoostingPreset(trees=300, depth=7, rate=0.08, weighted=False)
+REMAINING_LIFE = BoostingPreset(trees=60, depth=6, rate=0.1, weighted=False)
 
 
 def prefix_for(label: str) -> str:
@@ -122,6 +124,34 @@ def fit_boosted(train_rows: DataFrame, label: str, preset: BoostingPreset,
     return model, {"positives": pos, "negatives": neg, "pos_weight": weight, "train_rows": total}
 
 
+def fit_regression(rows: DataFrame, target: str, preset: BoostingPreset, features: Sequence[str],
+                   zero_filled: Sequence[str] = ZERO_FILLED_FEATURES, most_rows: int = MOST_TRAINING_ROWS) -> PipelineModel:
+    """Boosted regression trees for a numeric ``target``, with fill values as for the classifiers.
+
+    Of more than ``most_rows`` rows the trees get a seeded sample of about that size.
+    """
+    checkpoint_dir(rows.sparkSession)
+    p, total = prefix_for(target), rows.count()
+    prep = fill_stages(target, features, zero_filled).fit(rows)
+    prepared = prep.transform(rows).select(f"{p}features", F.col(target).cast("double").alias(f"{p}label"))
+    if total > most_rows:
+        prepared = prepared.sample(most_rows / total, preset.seed)
+    prepared = prepared.repartition(max(1, math.ceil(min(total, most_rows) / ROWS_PER_TRAINING_PARTITION))).persist()
+    trees = GBTRegressor(
+        featuresCol=f"{p}features", labelCol=f"{p}label", predictionCol=f"{p}prediction", maxIter=preset.trees,
+        maxDepth=preset.depth, stepSize=preset.rate, seed=preset.seed, maxBins=preset.bins,
+        cacheNodeIds=total > NODE_CACHE_ROWS, checkpointInterval=10)
+    try:
+        return PipelineModel(stages=[*prep.stages, trees.fit(prepared)])
+    finally:
+        prepared.unpersist()
+
+
+def predict(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
+    """Adds a regression model's prediction as ``out``."""
+    return model.transform(df).select(*df.columns, F.col(booster_of(model).getPredictionCol()).alias(out))
+
+
 def booster_of(model: PipelineModel) -> GBTClassificationModel:
     return model.stages[-1]
 

@@ -164,6 +164,12 @@ class ModelRegistry:
         self.spark.createDataFrame([row], REGISTRY_SCHEMA).write.mode("append").parquet(self.table_path)
         return True
 
+    def next_version(self, name: str) -> str:
+        """``v`` and a number above those of all versions of ``name``, refused ones included; v2 if there is none."""
+        mine = self.entries().where(identifier(F.col("name")) == identifier(F.lit(name)))
+        number = F.regexp_extract(identifier(F.col("version")), r"^V(\d{1,9})", 1).try_cast("int")
+        return f"v{max(mine.agg(F.max(number)).first()[0] or 1, 1) + 1}"
+
     def latest(self, name: str, versions: list[str] | None = None) -> dict | None:
         """The accepted entry of ``name`` with the highest seq (optionally among ``versions``)."""
         acc = self.accepted().filter(F.col("name") == identifier(F.lit(name)))

@@ -58,3 +58,17 @@ def stratified_engine_split(engines: DataFrame, spec: TelemetrySpec = DEFAULT_SP
     flagged = flag_smallest(stratified, ["_stratum"], "_u", keys, quotas, flag="_test")
     return flagged.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))) \
         .drop("_stratum", "_u", "_test")
+
+
+def set_aside(split: DataFrame, side: str, share: float, purpose: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """``split`` (one row per engine) with ``ceil(share x train engines)`` train engines moved to a new ``side``.
+
+    The engines are a seeded draw of their own, so the test side stays as it is.
+    """
+    keys = list(spec.keys)
+    train = F.col("split") == "train"
+    quota = math.ceil(Fraction(str(share)) * split.where(train).count())
+    quotas = split.sparkSession.createDataFrame([(True, quota)], "_train boolean, quota bigint")
+    drawn = split.withColumn("_train", train).withColumn("_u", seeded_uniform(spec.seed, purpose, *keys))
+    flagged = flag_smallest(drawn, ["_train"], "_u", keys, quotas, flag="_aside")
+    return flagged.withColumn("split", F.when(F.col("_aside"), side).otherwise(F.col("split"))).drop("_train", "_u", "_aside")

@@ -13,7 +13,7 @@ import logging
 import threading
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.ml import boosting as B
@@ -23,7 +23,7 @@ from wearline.operators.decisions import decision_distribution, tandem_decision
 from wearline.operators.registry import ModelRegistry
 from wearline.operators.resample import InfeasibleSample, class_sizes, fill_missing, smote, undersample
 from wearline.plans import splits, telemetry
-from wearline.session import checkpoint_dir, run_folder
+from wearline.session import checkpoint_dir, run_folder, workspace
 from wearline.sources.tables import save_table
 from wearline.spec import DEFAULT_SPEC, MODEL_NAMES, TelemetrySpec
 
@@ -51,6 +51,11 @@ def registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
     return ModelRegistry(spark, f"{run_folder(spark)}/feeds/{feed_tag(spark, data_dir)}")
 
 
+def lasting_registry(spark: SparkSession) -> ModelRegistry:
+    """Releases that outlive a run: every run adds versions, and later ones find them."""
+    return ModelRegistry(spark, f"{workspace(spark)}/releases")
+
+
 def model_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Split feature rows, checkpointed once so that every fit reads them from storage."""
     checkpoint_dir(spark)
@@ -61,7 +66,8 @@ def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
-def _quality_at(scored: DataFrame, label: str, predicted) -> dict:
+def quality_at(scored: DataFrame, label: str, predicted) -> dict:
+    """Confusion counts and quality of the boolean column ``predicted``."""
     counts = evaluation.confusion(scored.withColumn("_g", F.lit(0)), ["_g"], label, predicted)
     row = counts.select("tp", "fp", "fn", "tn", *evaluation.quality_columns()).collect()[0]
     return row.asDict()
@@ -92,7 +98,7 @@ def _train_v1(spark: SparkSession, data_dir: str, rows: DataFrame, spec: Telemet
 
     def one(label: str) -> dict:
         model, facts = _fit_release(rows, label, B.FIRST_RELEASE)
-        q = _quality_at(_scored_test(model, rows, label), label, F.col("score") > 0.5)
+        q = quality_at(_scored_test(model, rows, label), label, F.col("score") > 0.5)
         name = MODEL_NAMES[label]
         reg.log_model(model, name, "v1", {k: q[k] for k in ("recall", "precision", "f1", "f2")},
                       {"framework": "spark_gbt", "horizon": str(spec.horizon(label))},
@@ -238,15 +244,16 @@ def threshold_tuned_release(spark: SparkSession, data_dir: str, spec: TelemetryS
     rows = model_rows(spark, data_dir, spec)
     v1 = release_models(spark, data_dir, "v1", spec)
     reg = registry(spark, data_dir)
+    sample = splits.input_sample(rows, spec)
 
     def one(label: str) -> tuple:
         model, _ = _fit_release(rows, label, B.DEEPER_RELEASE)
         tuned = tuned_quality(_scored_test(model, rows, label), label)
-        old = _quality_at(_scored_test(v1[label], rows, label), label, F.col("score") > 0.5)
+        old = quality_at(_scored_test(v1[label], rows, label), label, F.col("score") > 0.5)
         reg.log_model(model, MODEL_NAMES[label], "v1_1", tuned,
                       {"framework": "spark_gbt", "horizon": str(spec.horizon(label))},
                       f"{label} classifier retrained deeper; threshold tuned for F2",
-                      list(spec.features), importances=B.importances(model))
+                      list(spec.features), importances=B.importances(model), input_example=sample)
         return (label, tuned["threshold"], tuned["f2"], tuned["recall"], tuned["precision"],
                 old["f2"], old["recall"], old["precision"])
 
@@ -281,7 +288,8 @@ def strategy_comparison(spark: SparkSession, data_dir: str, spec: TelemetrySpec
                           {"framework": "spark_gbt", "horizon": str(spec.horizon(label)),
                            "strategy": champ["strategy"]},
                           f"champion of the imbalance comparison ({champ['strategy']})",
-                          list(spec.features), importances=B.importances(champ["model"]))
+                          list(spec.features), importances=B.importances(champ["model"]),
+                          input_example=splits.input_sample(rows, spec))
     return spark.createDataFrame(out, "target string, strategy string, train_rows bigint, threshold double, "
                                       "f2 double, recall double, precision double, is_best boolean")
 
@@ -302,6 +310,12 @@ def ratio_sweep(spark: SparkSession, data_dir: str, label: str = "critical_actio
         "roc_auc double")
 
 
+def stored_alert(score: str, entry: dict) -> Column:
+    """Whether ``score`` raises an alert under a registry entry: at its threshold, else above 0.5."""
+    threshold = (entry["metrics"] or {}).get("threshold")
+    return F.col(score) > 0.5 if threshold is None else F.col(score) >= threshold
+
+
 def batch_scoring(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Scores every reading with the latest released tandem models at their stored
     thresholds and writes each reading's maintenance decision."""
@@ -311,17 +325,16 @@ def batch_scoring(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFA
         release_models(spark, data_dir, "v1", spec)
         entries = {label: reg.latest(MODEL_NAMES[label]) for label in spec.labels}
     models = {label: PipelineModel.load(e["path"]) for label, e in entries.items()}
-    cut = {label: float((e["metrics"] or {}).get("threshold", 0.5)) for label, e in entries.items()}
-    for label, e in entries.items():
-        log.info("scoring with %s %s at threshold %.2f", e["name"], e["version"], cut[label])
+    for e in entries.values():
+        log.info("scoring with %s %s", e["name"], e["version"])
     feats = telemetry.feature_rows(spark, data_dir, spec).select(
         spec.reading_id, *spec.keys, spec.cycle, *spec.features)
     scored = B.score(models["early_warning"], feats, "early_score")
     scored = B.score(models["critical_action"], scored, "critical_score")
     flags = scored.select(
         spec.reading_id, *spec.keys, spec.cycle, "early_score", "critical_score",
-        (F.col("early_score") >= F.lit(cut["early_warning"])).cast("int").alias("early_warning"),
-        (F.col("critical_score") >= F.lit(cut["critical_action"])).cast("int").alias("critical_action"))
+        stored_alert("early_score", entries["early_warning"]).cast("int").alias("early_warning"),
+        stored_alert("critical_score", entries["critical_action"]).cast("int").alias("critical_action"))
     decided = flags.withColumn("decision", tandem_decision(F.col("early_warning"), F.col("critical_action")))
     return save_table(decided, "scoring", "fleet_decisions")
 

@@ -67,6 +67,8 @@ MODEL_NAMES: dict[str, str] = {
     "critical_action": "TURBOFAN_CRITICAL_ACTION",
 }
 
+REMAINING_LIFE_MODEL = "TURBOFAN_REMAINING_LIFE"
+
 # Maintenance decision of each (early_warning, critical_action) pair.
 DECISIONS: tuple[tuple[int, int, str], ...] = (
     (0, 0, "normal"),
