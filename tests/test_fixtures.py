@@ -2,13 +2,12 @@
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from wearline.operators import evaluation
-from wearline.operators.features import feature_table, rolling_features, with_targets
-from wearline.operators.life import lifespan_mart
+from wearline.operators.engine_ranges import feature_table, lifespan_mart
+from wearline.operators.features import rolling_features, with_targets
 from wearline.operators.staging import quarantine, typed_staging
 from wearline.sources.logs import positional_fields, train_files
 from wearline.spec import DEFAULT_SPEC, RAW_FIELDS
@@ -167,23 +166,3 @@ def test_timestamps_use_utc_days(spark):
     from wearline.plans.facts import utc_date
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 23, 30),)], "t timestamp")
     assert df.select(utc_date(F.col("t")).alias("d")).collect()[0].d == dt.date(2026, 1, 1)
-
-
-def test_hot_engines_split_into_chunks_give_the_same_features(spark, sf0001):
-    from wearline.operators.hot_engines import skew_safe_feature_table
-    from wearline.operators.life import distinct_readings
-    readings = distinct_readings(spark.read.parquet(f"{sf0001}/engine_cycles.parquet"))
-    # A threshold of 100 readings makes most engines "hot"; their chunks hold about one row.
-    got = skew_safe_feature_table(readings, hot_rows=100).toPandas().sort_values("reading_id")
-    want = feature_table(readings).toPandas().sort_values("reading_id")
-    assert list(got.columns) == list(want.columns) and len(got) == len(want)
-    pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True), check_dtype=False)
-
-
-def test_hot_engine_marts_match(spark, sf0001):
-    from wearline.operators.hot_engines import skew_safe_lifespan_mart
-    from wearline.operators.life import distinct_readings
-    readings = distinct_readings(spark.read.parquet(f"{sf0001}/engine_cycles.parquet"))
-    got = skew_safe_lifespan_mart(readings, hot_rows=100).toPandas().sort_values("reading_id")
-    want = lifespan_mart(readings).toPandas().sort_values("reading_id")
-    pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True), check_dtype=False)

@@ -1,12 +1,13 @@
 """The fleet jobs against their SQL, and the layout of tables whose engines are split."""
 
-import functools
+import dataclasses
 import os
 
 import pytest
 
 from support import assert_same, duck
 from wearline.plans import facts, fleet, fleet_sql, telemetry
+from wearline.spec import DEFAULT_SPEC
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
@@ -20,11 +21,10 @@ def test_fleet_job_matches_sql(spark, data, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_tables_stay_sorted_when_engines_are_split(spark, sf0001, monkeypatch):
-    for name in ("skew_safe_feature_table", "skew_safe_lifespan_mart"):
-        monkeypatch.setattr(telemetry, name, functools.partial(getattr(telemetry, name), hot_rows=150))
+def test_tables_are_sorted_across_their_files(spark, sf0001):
+    spec = dataclasses.replace(DEFAULT_SPEC, range_cycles=50)
     for job in (telemetry.feature_store_build, telemetry.lifespan_mart):
-        rows = job(spark, sf0001).selectExpr("_metadata.file_path f", "source", "engine_id", "cycle", "reading_id")
+        rows = job(spark, sf0001, spec).selectExpr("_metadata.file_path f", "source", "engine_id", "cycle", "reading_id")
         files = {}
         for r in rows.collect():
             files.setdefault(r.f, []).append(tuple(r)[1:])

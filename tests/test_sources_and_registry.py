@@ -95,9 +95,7 @@ def test_registry_refuses_repeated_pairs(spark, tmp_path):
     assert registry.latest("MODEL_A")["version"] == "V3"
 
 
-def test_feature_table_plan_has_one_exchange(spark, sf001):
-    plan = telemetry.feature_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+def test_feature_rows_read_only_their_sensors(spark, sf001):
     scan = telemetry.feature_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "lpt_coolant_bleed" not in scan
 

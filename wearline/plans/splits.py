@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import null_ratio
+from wearline.functions.columns import bucket_of, null_ratio
 from wearline.operators.splits import stratified_engine_split
 from wearline.plans import telemetry
 from wearline.session import checkpoint_dir
@@ -14,26 +14,18 @@ from wearline.spec import DEFAULT_SPEC, TelemetrySpec
 
 def engine_split(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Whole engines split 80/20, stratified by lifespan bucket, with exact quotas."""
-    life = telemetry.lifespans(telemetry.readings(spark, data_dir, spec), spec)
+    life = telemetry.telemetry(spark, data_dir).groupBy(*spec.keys).agg(F.max(spec.cycle).alias("lifespan"))
     checkpoint_dir(spark)
-    engines = life.select(*spec.keys, "lifespan", "lifespan_bucket").checkpoint(eager=True)
+    engines = life.withColumn("lifespan_bucket", bucket_of(F.col("lifespan"), spec.buckets)).checkpoint(eager=True)
     split = stratified_engine_split(engines, spec)
     return split.select(*spec.keys, "lifespan", "lifespan_bucket", "split")
 
 
-def split_rows(labelled: DataFrame, split: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Model-ready rows: keys, split side, the eight features in model order and the targets.
-
-    The engine table is joined on the engine key, which the feature window has already
-    partitioned on, so the reading side is not shuffled again.
-    """
-    tagged = labelled.join(split.select(*spec.keys, "split"), list(spec.keys), "inner")
-    return tagged.select(spec.reading_id, *spec.keys, spec.cycle, "split", *spec.features, *spec.labels)
-
-
 def split_feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    labelled = telemetry.labelled_features(spark, data_dir, spec)
-    return split_rows(labelled, engine_split(spark, data_dir, spec), spec)
+    """Model-ready rows: keys, split side, the eight features in model order and the targets."""
+    sides = engine_split(spark, data_dir, spec).select(*spec.keys, "split")
+    labelled = telemetry.labelled_features(spark, data_dir, spec, sides)
+    return labelled.select(spec.reading_id, *spec.keys, spec.cycle, "split", *spec.features, *spec.labels)
 
 
 def split_summary(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:

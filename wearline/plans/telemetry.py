@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import bucket_of, null_ratio
 from wearline.operators.features import with_targets
-from wearline.operators.hot_engines import skew_safe_feature_table, skew_safe_lifespan_mart
+from wearline.operators import engine_ranges
 from wearline.operators.life import distinct_readings, engine_lifespans as engine_life
 from wearline.sources.tables import read_table, save_table
 from wearline.spec import DEFAULT_SPEC, MEASURES, TelemetrySpec
@@ -52,20 +52,15 @@ def core_build(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT
 
 def lifespan_mart(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Writes and returns the lifespan mart: failure cycle, linear and capped RUL per reading."""
-    mart = skew_safe_lifespan_mart(readings(spark, data_dir, spec), spec,
-                                   sizes_from=telemetry(spark, data_dir))
+    mart = engine_ranges.lifespan_mart(telemetry(spark, data_dir), spec)
     return save_table(mart, "marts", "mart_engine_lifespan", range_by=[*spec.keys, *spec.order],
                       sort_by=[*spec.keys, *spec.order])
 
 
-def feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """The feature table as a lazy plan over the feed.
-
-    Engines are windowed after one exchange on the engine key; engines with more readings
-    than one task should hold are found by a per-engine count and computed in chunks.
-    """
-    return skew_safe_feature_table(readings(spark, data_dir, spec), spec,
-                                   sizes_from=telemetry(spark, data_dir))
+def feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC,
+                 engines: DataFrame | None = None) -> DataFrame:
+    """The feature table as a lazy plan over the feed, with the columns of ``engines`` (one row per engine)."""
+    return engine_ranges.feature_table(telemetry(spark, data_dir), spec, engines)
 
 
 def feature_store_build(spark: SparkSession, data_dir: str,
@@ -77,10 +72,10 @@ def feature_store_build(spark: SparkSession, data_dir: str,
     return table
 
 
-def labelled_features(spark: SparkSession, data_dir: str,
-                      spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+def labelled_features(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC,
+                      engines: DataFrame | None = None) -> DataFrame:
     """The feature table with one 0/1 target per horizon."""
-    return with_targets(feature_rows(spark, data_dir, spec), spec)
+    return with_targets(feature_rows(spark, data_dir, spec, engines), spec)
 
 
 def fleet_counts(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
@@ -105,14 +100,8 @@ def fleet_counts(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAU
 def engine_lifespans(spark: SparkSession, data_dir: str,
                      spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Each engine's lifespan (largest cycle), its stratification bucket and its readings."""
-    life = lifespans(readings(spark, data_dir, spec), spec)
-    return life.select(*spec.keys, "lifespan", "lifespan_bucket", "readings")
-
-
-def lifespans(distinct: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Per-engine lifespan, bucket and reading count over distinct readings."""
-    return engine_life(distinct, spec).withColumn(
-        "lifespan_bucket", bucket_of(F.col("lifespan"), spec.buckets))
+    life = engine_life(telemetry(spark, data_dir), spec)
+    return life.select(*spec.keys, "lifespan", bucket_of(F.col("lifespan"), spec.buckets).alias("lifespan_bucket"), "readings")
 
 
 def label_distribution(spark: SparkSession, data_dir: str,
@@ -168,7 +157,7 @@ def merged_id_rul_drift(spark: SparkSession, data_dir: str,
 
     The per-id maximum is an aggregate of the small per-engine table, joined back on the id.
     """
-    own = engine_life(readings(spark, data_dir, spec), spec).select(
+    own = engine_life(telemetry(spark, data_dir), spec).select(
         *spec.keys, F.col("lifespan").alias("own_max_cycle"), "readings")
     merged = own.groupBy("engine_id").agg(F.max("own_max_cycle").alias("merged_max_cycle"))
     return (own.join(merged, "engine_id")

@@ -96,6 +96,7 @@ class TelemetrySpec:
     reading_id: str = "reading_id"
     rul_cap: int = 130
     frame_rows: int = 5
+    range_cycles: int = 1000
     targets: tuple[tuple[str, int], ...] = TARGETS
     buckets: tuple[tuple[int, int, str], ...] = LIFESPAN_BUCKETS
     test_share: float = 0.2
