@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,6 +20,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_LINES_SCHEMA = "archive_id bigint, path string, member string, line_no bigint, line string, error string"
+MEMBERS_SCHEMA = ("archive_id bigint, path string, member string, data binary, method int, size bigint, crc bigint, flags int, "
+                  "header_offset bigint, error string")
+LINE_COLUMNS, MEMBER_COLUMNS = ([c.split()[0] for c in schema.split(", ")] for schema in (MEMBER_LINES_SCHEMA, MEMBERS_SCHEMA))
+#: What the zip and decompression libraries raise on damaged or unsupported input.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, OSError, ValueError, EOFError, RuntimeError, OverflowError)
 BATCH_LINES = 20_000
 
 
@@ -26,62 +34,78 @@ def is_train_log(member: str) -> bool:
     return base.startswith("train_FD") and base.endswith(".txt")
 
 
-def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
-    """Lines of a member split at each line feed; a final empty piece is not a line."""
-    with zf.open(name) as fh:
-        for raw in fh:
-            if raw.endswith(b"\n"):
-                raw = raw[:-1]
-            yield raw.decode("utf-8", errors="replace")
+def _members(select: Callable[[str], bool]):
+    """Cuts archives into members as they are stored, or an error row where that fails."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive_id, path, content in zip(batch["archive_id"], batch["path"], batch["content"]):
+                data = bytes(content)
+                try:
+                    archive = zipfile.ZipFile(io.BytesIO(data))
+                    infos = [i for i in archive.infolist() if not i.is_dir() and select(i.filename)]
+                except DAMAGE as exc:
+                    yield pd.DataFrame([(archive_id, path, None, *[None] * 6, f"cannot open: {exc}")], columns=MEMBER_COLUMNS)
+                    continue
+                for info in infos:
+                    row = (archive_id, path, info.filename)
+                    try:
+                        archive.open(info).close()  # its header fits, and its compression is known
+                        name, extra = struct.unpack_from("<HH", data, info.header_offset + 26)
+                        start = info.header_offset + 30 + name + extra
+                        row += (data[start:start + info.compress_size], info.compress_type, info.file_size, info.CRC, info.flag_bits,
+                                info.header_offset, None)
+                    except DAMAGE as exc:
+                        row += (*[None] * 6, f"cannot read member: {exc or type(exc).__name__}")
+                    yield pd.DataFrame([row], columns=MEMBER_COLUMNS)
+    return run
+
 
+def _opened(member) -> zipfile.ZipExtFile:
+    info = zipfile.ZipInfo(member.member)
+    info.compress_type, info.file_size, info.CRC = int(member.method), int(member.size), int(member.crc)
+    info.compress_size, info.flag_bits = len(member.data), int(member.flags)
+    return zipfile.ZipExtFile(io.BytesIO(bytes(member.data)), "r", info)
 
-def _damage(zf: zipfile.ZipFile, name: str) -> str | None:
+
+def _damage(member) -> str | None:
     """Why a member cannot be read to its end, found before any of its lines is emitted."""
     try:
-        with zf.open(name) as fh:
+        with _opened(member) as fh:
             while fh.read(1 << 20):
                 pass
-    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as exc:
+    except DAMAGE as exc:
         return str(exc) or type(exc).__name__
     return None
 
 
-def _unpack(select: Callable[[str], bool]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["archive_id", "path", "member", "line_no", "line", "error"]
-        for batch in batches:
-            for archive_id, path, content in zip(batch["archive_id"], batch["path"], batch["content"]):
-                rows: list[tuple] = []
-                try:
-                    zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                    names = [i.filename for i in zf.infolist() if not i.is_dir()]
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
-                    yield pd.DataFrame([(archive_id, path, None, None, None, f"cannot open: {exc}")],
-                                       columns=cols)
-                    continue
-                for name in names:
-                    if not select(name):
-                        continue
-                    if damage := _damage(zf, name):
-                        rows.append((archive_id, path, name, None, None, f"cannot read member: {damage}"))
-                        continue
-                    for n, line in enumerate(_member_lines(zf, name), start=1):
-                        rows.append((archive_id, path, name, n, line, None))
-                        if len(rows) >= BATCH_LINES:
-                            yield pd.DataFrame(rows, columns=cols)
-                            rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=cols)
-    return run
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines of each member, split at each line feed; a final empty piece is not a line."""
+    for batch in batches:
+        for member in batch.itertuples(index=False):
+            key = (member.archive_id, member.path, member.member)
+            error = member.error
+            if error is None and (damage := _damage(member)):
+                error = f"cannot read member: {damage}"
+            if error is not None:
+                yield pd.DataFrame([(*key, None, None, error)], columns=LINE_COLUMNS)
+                continue
+            with _opened(member) as fh:
+                numbered = enumerate(fh, start=1)
+                while rows := [(*key, n, raw.removesuffix(b"\n").decode("utf-8", "replace"), None)
+                               for n, raw in islice(numbered, BATCH_LINES)]:
+                    yield pd.DataFrame(rows, columns=LINE_COLUMNS)
 
 
 def unpack_archives(archives: DataFrame, select: Callable[[str], bool] = is_train_log) -> DataFrame:
     """One row per line of each selected member, plus one error row per unreadable archive or member.
 
-    Each archive is opened by the task that holds its row; Python only inflates and splits
-    the bytes, in Arrow batches.
+    The task that holds an archive only cuts it into its members, still compressed. These are
+    dealt out, so that the members of one archive are inflated side by side. Their number of
+    tasks is fixed, since compressed sizes say little about the work.
     """
-    return archives.select("archive_id", "path", "content").mapInPandas(_unpack(select), MEMBER_LINES_SCHEMA)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = archives.select("archive_id", "path", "content").mapInPandas(_members(select), MEMBERS_SCHEMA)
+    return members.repartition(tasks, "archive_id", "member", "header_offset").mapInPandas(_lines, MEMBER_LINES_SCHEMA)
 
 
 def manifest(archives: DataFrame) -> DataFrame:
