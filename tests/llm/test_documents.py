@@ -13,7 +13,7 @@ from wearline.llm.decontamination import _bits, drop_leaking, find_leaks
 from wearline.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicates, simhash
 from wearline.llm.quality_model import grade_documents, keep_graded, ratings
 from wearline.llm.quality_rules import judge_documents, keep_good_documents
-from wearline.llm.sharding import lookup_table, place_documents
+from wearline.llm.sharding import lookup_table, place_documents, write_shards
 from wearline.llm.toxicity import score_toxicity
 from wearline.llm.url_filter import judge_urls
 
@@ -207,3 +207,46 @@ def test_shards_are_even_and_stable(spark):
     docs = spark.createDataFrame([(k, 1) for k in [*range(500), 3, None]], "doc_id long, slot int")
     placed = place_documents(docs, names).collect()
     assert len(placed) == 502 and len({r.shard for r in placed if r.doc_id == 3}) == 1
+
+
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    names = [f"s{k}" for k in range(7)]
+    rows = [(k, f"text {k}", "old") for k in range(300)] + [(None, "no id", "old"), (5, "text 5", "old"), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
+    assert write_shards(docs, names, str(tmp_path / "all"), files=2) == "shard_"
+    back = spark.read.parquet(str(tmp_path / "all"))
+    assert Counter(map(tuple, back.select(*docs.columns).collect())) == Counter(rows)
+    place = {(r.doc_id, r.shard) for r in place_documents(docs, names).collect()}
+    assert {(r.doc_id, r["shard_"]) for r in back.collect()} == place
+    write_shards(docs.limit(0), names, str(tmp_path / "none"))
+
+
+def test_a_blank_benchmark_finds_nothing(spark):
+    docs = spark.createDataFrame([(1, "some words here"), (2, None)], "doc_id long, text string")
+    blank = spark.createDataFrame([(1, None), (2, ""), (None, " \n")], "item_id long, text string")
+    assert drop_leaking(docs, blank).count() == 2
+
+
+def test_urls_inside_urls_are_not_aliases(spark):
+    rows = [(1, "https://share.org/go?u=http://bad.net/x", ""), (2, "http://archive.org/web/http://bad.net/x", ""), (3, "http://bad.net/x", ""),
+            (4, "https://archive.org/web/http://bad.net/x/#top", '<link rel="canonical" href="http://bad.net/x">')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = lambda found: {r.page_id: r.verdict for r in found.collect()}
+    rules = [("bad.net/", "block")]
+    assert verdicts(judge_urls(pages.where("page_id < 4"), rules)) == {1: "allow", 2: "allow", 3: "block"}
+    assert verdicts(judge_urls(pages, rules)) == {1: "allow", 2: "block", 3: "block", 4: "block"}
+
+
+def test_verdicts_equal_brute_force_on_random_links(spark):
+    draw = random.Random(11)
+    hosts = ["bad.net", "www.bad.net", "good.org", "a.com", "b.com", "c.com", "d.io"]
+    urls = [f"http://{draw.choice(hosts)}/p{k}" for k in range(120)]
+    rows = [(k, url, f'<link rel="canonical" href="{draw.choice(urls)}">' if draw.random() < 0.5 else None) for k, url in enumerate(urls)]
+    rules = [("bad.net/", "block"), ("good.org/", "allow")]
+    joined = groups(urls, [(url, html.split('"')[3]) for _, url, html in rows if html])
+    own = {url: "block" if "bad.net/" in url else "allow" if "good.org/" in url else None for url in urls}
+    inside = {root: {own[url] for url in urls if joined[url] == root} for root in set(joined.values())}
+    expected = {k: own[url] or ("block" if inside[joined[url]] >= {"block"} and "allow" not in inside[joined[url]] else "allow")
+                for k, url, _ in rows}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()} == expected

@@ -27,7 +27,6 @@ def path(name):
 
 def expected(name, text, end):
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -109,3 +108,21 @@ def test_chat_turns_are_read_back(spark):
     assert found[1].turns_sha256 == digest(f"user\n{forged}\nassistant\n{forged}\nassistant\n|second\n")
     assert found[1].loss_sha256 == digest(forged + "|second") and found[1].loss_chars == len(forged) + 7
     assert found[2].turns_sha256 == digest("\n\n")
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n " * 600_000 + "b", "word " * 200_000])
+def test_very_long_turns_are_read_back(spark, text):
+    ranks = path("byte_bpe_50k.tiktoken")
+    turns = spark.createDataFrame([(1, 0, "assistant", text)], "conv_id long, turn long, role string, text string")
+    found = digest_conversations(format_conversations(turns, ranks), ranks).first()
+    assert found.loss_chars == len(text) and found.loss_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert found.formatted_chars == len(f"<|im_start|>assistant\n{text}<|im_end|>\n")
+    assert digest_conversations(format_conversations(turns.limit(0), ranks), ranks).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_in_texts_get_the_librarys_ids(name):
+    texts = ["a  <|endoftext|>  b", "<|endoftext|>", "x <|endoftext|", None, "A b\n\n c"]
+    library, encoder = Tokenizer.from_file(path(name)), PieceEncoder(path(name))
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == library.encode(text or "", add_special_tokens=False).ids

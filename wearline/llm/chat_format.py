@@ -40,6 +40,21 @@ def chat_encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=known, special_tokens={START: after, END: after + 1})
 
 
+#: The library fails on runs of white space of several hundred thousand characters.
+LONG_BLANKS = re.compile(r"\s{20000}")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of ``text``; very long runs of white space are encoded in parts."""
+    if len(text) <= 20_000:
+        return encoding.encode_ordinary(text)
+    parts, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        parts += [text[start:run.start()], run[0]]
+        start = run.end()
+    return [token for part in [*parts, text[start:]] for token in encoding.encode_ordinary(part)]
+
+
 def assemble(encoding: tiktoken.Encoding, role: str | None, text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids and loss mask of one turn: start id, role, line break, text, end id, line break.
 
@@ -47,7 +62,7 @@ def assemble(encoding: tiktoken.Encoding, role: str | None, text: str | None) ->
     assistant's text: a 1 where it begins and a -1 after it, summed up from the left.
     """
     start, end = (encoding.encode_single_token(x) for x in (START, END))
-    segments = [[start], encoding.encode_ordinary(escape(role or "") + "\n"), encoding.encode_ordinary(escape(text or "")),
+    segments = [[start], encode_text(encoding, escape(role or "") + "\n"), encode_text(encoding, escape(text or "")),
                 [end], encoding.encode_ordinary("\n")]
     bounds = np.cumsum([0, *map(len, segments)])
     edges = np.zeros(bounds[-1] + 1, np.int32)

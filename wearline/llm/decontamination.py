@@ -136,7 +136,7 @@ class BenchmarkIndex:
 
 
 def load_items(benchmark: DataFrame, most_mb: int = 256) -> list[tuple[int, str | None]]:
-    """The benchmark's (item_id, text) rows, which go to every task.
+    """The benchmark's (item_id, text) rows that have a word, which go to every task.
 
     Evaluation sets don't grow with the corpus; one of over ``most_mb`` is refused, and is to
     be split and searched in parts.
@@ -144,7 +144,8 @@ def load_items(benchmark: DataFrame, most_mb: int = 256) -> list[tuple[int, str
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > most_mb << 20:
         raise ValueError(f"the benchmark has {size >> 20} MB of text; search it in parts of {most_mb} MB")
-    return [(r[0], r[1]) for r in benchmark.select(F.col("item_id").cast("long"), "text").distinct().collect()]
+    rows = benchmark.select(F.col("item_id").cast("long"), "text").distinct().collect()
+    return [(item_id, text) for item_id, text in rows if words_of(text)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:

@@ -16,7 +16,7 @@ from wearline.llm.near_duplicates import near_duplicates
 from wearline.llm.packing import pack_documents
 from wearline.llm.quality_model import grade_documents, ratings
 from wearline.llm.quality_rules import judge_documents
-from wearline.llm.sharding import place_documents
+from wearline.llm.sharding import write_shards
 from wearline.llm.storage import new_folder, read_table
 from wearline.llm.token_files import read_token_files, write_token_files
 from wearline.llm.toxicity import score_toxicity
@@ -86,8 +86,10 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return place_documents(read_table(spark, data_dir, "documents"), SHARDS)
+    """Write all documents to their shards, and read back which one each lies in and a checksum of its text."""
+    folder = new_folder(spark, "shards")
+    shard = write_shards(read_table(spark, data_dir, "documents"), SHARDS, folder)
+    return spark.read.parquet(folder).select("doc_id", F.col(shard).alias("shard"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -58,14 +59,15 @@ class PieceEncoder(dict):
     The supported tokenizers split a text at white space before they merge characters, so a
     piece (a word with the blank before it, or a run of white space) has the same ids
     wherever it stands. Each piece is encoded by the library once and then looked up; up to
-    ``limit`` pieces are remembered, later ones are encoded per batch. Strings of special
-    tokens in a text are ordinary text.
+    ``limit`` pieces are remembered, later ones are encoded per batch. Texts that hold the
+    string of a special token go to the library whole, which gives them that token's id.
     """
 
     def __init__(self, path: str, limit: int = 1_200_000):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
         capital, small = self.tokenizer.encode_batch(["A", "a"], add_special_tokens=False)
@@ -95,7 +97,8 @@ class PieceEncoder(dict):
         return [ids for some in batches(texts) for ids in self._encode_some(some)]
 
     def _encode_some(self, texts: list[str | None]) -> list[bytes]:
-        split = [_keys(self._lowered(text)) for text in texts]
+        whole = {k for k, text in enumerate(texts) if text and any(token in text for token in self.special)}
+        split = [[] if k in whole else _keys(self._lowered(text)) for k, text in enumerate(texts)]
         found = [list(map(self.get, keys)) for keys in split]
         new = {key for keys, ids in zip(split, found) if None in ids for key, known in zip(keys, ids) if known is None}
         if new:
@@ -104,7 +107,8 @@ class PieceEncoder(dict):
                      for keys, ids in zip(split, found)]
             if len(self) + len(learned) <= self.limit:
                 self.update(learned)
-        return [b"".join(ids) for ids in found]
+        return [np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, self.dtype).tobytes() if k in whole
+                else b"".join(ids) for k, ids in enumerate(found)]
 
 
 @lru_cache(maxsize=1)

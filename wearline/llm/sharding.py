@@ -7,6 +7,8 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.llm.storage import free_name
+
 #: A prime; with up to some hundreds of shards their shares differ by about 1% at most.
 SLOTS = 65_537
 
@@ -54,11 +56,16 @@ def place_documents(docs: DataFrame, shards: list[str], key: str = "doc_id", slo
     return placed.join(table, "slot").select(F.col("key").alias(key), "slot", "shard")
 
 
-def write_shards(docs: DataFrame, shards: list[str], folder: str, key: str = "doc_id", files: int = 1) -> None:
-    """Write ``docs`` to one sub-folder ``shard=<name>`` per shard, in about ``files`` files each."""
-    spark = docs.sparkSession
-    table = F.broadcast(slot_table(spark, shards).withColumnsRenamed({"slot": "_slot", "shard": "_shard"}))
-    slot = F.pmod(F.xxhash64(f"`{key}`"), F.lit(SLOTS)).cast("int")
-    (docs.join(table, slot == F.col("_slot")).drop("_slot").withColumn("_part", F.pmod(F.xxhash64(f"`{key}`", F.lit(1)), F.lit(files)))
-     .repartition(len(shards) * files, "_shard", "_part").drop("_part").withColumnRenamed("_shard", "shard")
-     .write.partitionBy("shard").parquet(folder))
+def write_shards(docs: DataFrame, shards: list[str], folder: str, key: str = "doc_id", files: int = 1) -> str:
+    """Write ``docs`` to one sub-folder per shard, in about ``files`` files each, and return the sub-folders' key.
+
+    That is ``shard``, or with underscores after it if ``docs`` has such a column, so that every
+    column is written. Rows are placed as ``place_documents`` does: NULL keys share a shard,
+    repeated rows stay, and an empty table gives an empty folder.
+    """
+    spark, shard, slot = docs.sparkSession, free_name(docs, "shard"), free_name(docs, "slot")
+    table = F.broadcast(slot_table(spark, shards).withColumnsRenamed({"slot": slot, "shard": shard}))
+    placed = docs.withColumn(slot, F.pmod(F.xxhash64(f"`{key}`"), F.lit(SLOTS)).cast("int")).join(table, slot).drop(slot)
+    file = (F.array_position(F.array(*map(F.lit, shards)), F.col(shard)) - 1) * files + F.pmod(F.xxhash64(f"`{key}`", F.lit(1)), F.lit(files))
+    placed.repartitionById(len(shards) * files, file.cast("int")).write.partitionBy(shard).parquet(folder)
+    return shard

@@ -12,6 +12,8 @@ from wearline.llm.components import connected_components
 
 #: Query parameters that only track a visit.
 TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|ref)"
+#: Begins a clean address, which may hold a url in its path or query, but is none itself.
+ADDRESS = "\0"
 #: Tags that name another address of the same page.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?\s*[\d.]*\s*;\s*url\s*=\s*["']?\s*([^"'\s>]+)"""
@@ -47,8 +49,8 @@ def clean_address(url: Column) -> Column:
     """The address that variants of a url lead to: no scheme, fragment, tracking or closing slash."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.regexp_replace(F.regexp_replace(query, rf"(?i)(^|&){TRACKING}=[^&]*", ""), "^&", "")
-    return F.concat(url_host(url), F.regexp_replace(url_path(url), "/$", ""), F.when(kept != "", F.concat(F.lit("?"), kept))
-                    .otherwise(""))
+    return F.concat(F.lit(ADDRESS), url_host(url), F.regexp_replace(url_path(url), "/$", ""),
+                    F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
 def _without_dots(path: Column) -> Column:
@@ -112,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     classes = connected_components(alias_links(pages, redirects))
 
-    urls = classes.where(F.contains("node", F.lit("://"))).withColumnRenamed("node", "url")
+    urls = classes.where(~F.startswith("node", F.lit(ADDRESS))).withColumnRenamed("node", "url")
     ruled = urls.withColumn("found", matching_rule(host, path, rules))
     blocked = (ruled.groupBy("component")
                .agg(F.bool_or(F.col("found.verdict") == "block").alias("blocked"),
