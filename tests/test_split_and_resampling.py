@@ -167,3 +167,34 @@ def test_approximate_neighbour_job_finds_nine_in_ten(spark, sf0001):
     exact, near = ({(r.reading_id, r.neighbour_id) for r in job(spark, sf0001).collect()}
                    for job in (resampling.minority_neighbours, resampling.approx_minority_neighbours))
     assert exact and len(exact & near) >= 0.9 * len(exact)
+
+
+def test_crowds_cost_little_and_lose_nothing(spark):
+    from wearline.operators.neighbours import Cells
+    rng = np.random.default_rng(3)
+    spread, dense = rng.normal(0, 100, (3000, 3)), rng.normal(5, 0.001, (3000, 3))
+    same = np.repeat([[7.0, 7.0, 7.0]], 400, 0)
+    points = [(k, *map(float, x)) for k, x in enumerate(np.vstack([spread, dense, same]))]
+    for include_self in (True, False):
+        found = nearest_neighbours(spark.createDataFrame(points, "id long, a double, b double, c double"), "id", ["a", "b", "c"],
+                                   k=3, include_self=include_self).toPandas()
+        got = {(r.reading_id, r.rank): r.neighbour_id for r in found.itertuples()}
+        x = np.array([p[1:] for p in points])
+        assert len(got) == 3 * len(points)
+        for k in [*range(0, 3000, 97), *range(3000, 6000, 97), 6000, 6001, 6399]:
+            apart = np.sqrt(((x - x[k]) ** 2).sum(1))
+            order = [j for j in np.lexsort((np.arange(len(x)), apart)) if include_self or j != k][:3]
+            assert [got[(k, rank)] for rank in (1, 2, 3)] == order
+    # Cells follow the density: none holds much more than its share of the dense cluster.
+    cells = Cells(x[:6000], 256)
+    assert np.bincount(cells.cell_of(cells.rotated(x[:6000]))).max() <= 256
+
+
+def test_smote_job_balances_the_classes(spark, sf0001):
+    from wearline.plans import resampling
+    rows = resampling.smote_oversample(spark, sf0001).toPandas()
+    assert (rows.label == 1).sum() == (rows.label == 0).sum() and rows.reading_id.dropna().is_unique
+    made, real = rows[rows.synthetic], rows[~rows.synthetic & (rows.label == 1)]
+    features = [c for c in rows.columns if c not in ("reading_id", "synthetic", "label")]
+    assert len(made) and not rows[features].isna().any().any()
+    assert ((made[features] >= real[features].min() - 1e-9) & (made[features] <= real[features].max() + 1e-9)).all().all()
