@@ -54,6 +54,13 @@ def test_typing_rules_and_quarantine(spark):
     assert bad[3].first_bad_field == "op_setting_1"
 
 
+def test_integers_beyond_64_bits_are_quarantined(spark):
+    fields = [f"{10**20}", "1", *["0.5"] * 24]
+    raw = spark.createDataFrame([("a", 1, *fields), ("a", 2, "7", *fields[1:])], ["source", "line_no", *RAW_FIELDS])
+    assert [r.engine_id for r in typed_staging(raw).collect()] == [7]
+    assert [(r.line_no, r.first_bad_field) for r in quarantine(raw).collect()] == [(1, "id")]
+
+
 def _engine(spark, rows):
     return spark.createDataFrame(
         rows, "reading_id long, source string, engine_id long, cycle long, hpc_outlet_temp double, "

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import bucket_of, null_ratio
+from wearline.operators.engine_ranges import feature_table
 from wearline.operators.splits import stratified_engine_split
 from wearline.plans import telemetry
 from wearline.session import checkpoint_dir
@@ -65,10 +66,12 @@ def model_input_sample(spark: SparkSession, data_dir: str, spec: TelemetrySpec =
                        n: int = 100) -> DataFrame:
     """The first ``n`` test rows in table order, as the input example stored with a model.
 
-    ``orderBy`` plus ``limit`` runs as a distributed top-n, not a global sort.
+    They lie in the first ``n`` test engines at most, so features are built for these only.
     """
-    rows = split_feature_rows(spark, data_dir, spec)
-    return input_sample(rows, spec, n)
+    sides = engine_split(spark, data_dir, spec).where("split = 'test'").select(*spec.keys, "split")
+    first = sides.orderBy(*spec.keys).limit(n)
+    feed = telemetry.telemetry(spark, data_dir).join(F.broadcast(first), list(spec.keys), "left_semi")
+    return input_sample(feature_table(feed, spec, first), spec, n)
 
 
 def input_sample(rows: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, n: int = 100) -> DataFrame:
