@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from corpus_pipeline import quality_classifier
 from wearline.llm.components import connected_components
@@ -59,6 +60,26 @@ def test_close_pairs_connect_like_all_pairs(spark, crowded):
     assert groups(signed, map(tuple, rows)) == groups(signed, close)
 
 
+def test_groups_equal_brute_force(spark):
+    def plain_print(text):
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        runs = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxh64_intdigest(run.encode(), 42) for run in runs]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    draw, texts = random.Random(2), [None, "", "Ka LO", "ka lo"]
+    for k in range(40):
+        words = prose(k, draw.choice([3, 60, 400])).split()
+        for _ in range(draw.randint(1, 5)):
+            words[draw.randrange(len(words))] = draw.choice(WORDS)
+            texts.append(" ".join(words))
+    prints = [plain_print(text) for text in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 4]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.fingerprint % 2 ** 64 for r in found} == dict(enumerate(prints))
+    assert {r.doc_id: r.component_id for r in found} == groups(range(len(texts)), links)
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     base = prose(1, 300)
     rows = [(5, base, "a"), (2, base + " " + WORDS[0], "b"), (9, prose(2, 300), "c"), (9, prose(2, 300), "c"),

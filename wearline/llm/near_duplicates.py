@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -57,41 +55,38 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _shared_bytes(a: Column, b: Column) -> Column:
-    """At how many of the eight byte positions two fingerprints agree."""
-    return reduce(add, (F.when(a.bitwiseXOR(b).bitwiseAND(_signed(255 << 8 * k)) == 0, 1).otherwise(0) for k in range(8)))
-
-
 def close_pairs(points: DataFrame, max_bits: int, crowded: int = 1000) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at ``max_bits`` or fewer bits.
 
     ``max_bits`` differing bits touch at most as many of the eight bytes, so a close pair
     agrees at ``8 - max_bits`` byte positions at least. The inverted index posts every
-    fingerprint under each choice of that many positions with their bytes: lists then stay
-    short at any size, where lists of single bytes would grow with all fingerprints. Pairs
-    that meet in a list are tallied, kept at the guaranteed number of shared bytes, and
-    verified by their differing bits, all inside the join.
+    fingerprint under each choice of one position less with their bytes, since lists of single
+    bytes would hold a fixed share of all fingerprints. The lists in which a pair meets are
+    tallied: with the guaranteed positions in common it meets in as many lists at least. Pairs
+    below that are dropped, the others verified by their differing bits.
 
     Lists of over ``crowded`` fingerprints (near copies of one text) are linked without
     pairing: each of their fingerprints is posted under all values within half the distance,
     and those that meet there are close to each other by construction. This finds every link
-    of such a list with work in proportion to its length. ``max_bits`` must be 2, 4 or 6 for it.
+    of such a list with work in proportion to its length, so a pair whose tally lacks a crowded
+    list is not lost. ``max_bits`` must be 2, 4 or 6 for it.
     """
     if max_bits not in (2, 4, 6):
         raise ValueError("max_bits must be 2, 4 or 6")
     guaranteed = 8 - max_bits
-    masks = [_signed(sum(255 << 8 * k for k in chosen)) for chosen in combinations(range(8), guaranteed)]
+    masks = [_signed(sum(255 << 8 * k for k in chosen)) for chosen in combinations(range(8), guaranteed - 1)]
     fp = F.col("fingerprint")
-    posted = (points.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    posted = (points.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
               .select("fingerprint", F.xxhash64("mask", fp.bitwiseAND(F.col("mask"))).alias("list")))
     shared = posted.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
     members = written(posted.join(shared, "list"), "postings")
 
     short = members.where(F.col("n") <= crowded)
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
-    verified = ((F.col("a.list") == F.col("b.list")) & (a < b) & (_shared_bytes(a, b) >= guaranteed)
-                & (F.bit_count(a.bitwiseXOR(b)) <= max_bits))
-    pairs = short.alias("a").join(short.alias("b"), verified).select(a.alias("a"), b.alias("b"))
+    met = short.alias("a").join(short.alias("b"), (F.col("a.list") == F.col("b.list")) & (a < b)).select(a.alias("a"), b.alias("b"))
+    tallied = met.groupBy("a", "b").agg(F.count("*").alias("met")).where(F.col("met") >= guaranteed)
+    pairs = tallied.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
 
     flips = [_signed(sum(1 << k for k in chosen)) for size in range(max_bits // 2 + 1)
              for chosen in combinations(range(64), size)]
