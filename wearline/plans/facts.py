@@ -1,20 +1,22 @@
 """Upserting readings into the fact table one arrival day at a time, keyed by reading id.
 
 A day's batch inserts the reading ids not seen on an earlier day; a known id would
-replace an identical stored row, so it changes nothing. The fact table is partitioned
-by the day a reading first arrived, and merges only add rows: a restart that merges a day
-again finds its ids stored and adds nothing.
+replace an identical stored row, so it changes nothing. The fact table is bucketed by
+reading id: a merge deals its own rows to the buckets and compares them there, and the
+stored rows are never shuffled. Merges only add rows: one that is run again, or was cut
+short and is repeated, finds the ids stored and adds the others.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.plans.telemetry import FACT_COLUMNS, telemetry
 from wearline.session import workspace
+from wearline.sources.tables import ensure_namespace
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -27,48 +29,68 @@ def utc_date(ts: Column) -> Column:
 def fact_path(spark: SparkSession, data_dir: str) -> str:
     """Incremental fact table of one feed location."""
     tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{workspace(spark)}/core/fct_telemetry_incremental/{tag}"
+    return f"{workspace(spark)}/core/fct_telemetry_by_reading/{tag}"
 
 
-def _stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """Number of buckets of the fact table at ``path``, which its folder states; None without one."""
     try:
-        return spark.read.parquet(path).select("reading_id")
+        first = spark.read.parquet(path).select("buckets").first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+    return first and first["buckets"]
+
+
+def fact_table(feed: DataFrame, path: str, buckets: int | None = None) -> tuple[str, int]:
+    """Catalog name and number of buckets of the fact table at ``path``, registered if it is not yet.
+
+    A new table gets ``buckets``, or as many as the session has shuffle partitions; a stored
+    one keeps its number.
+    """
+    spark = feed.sparkSession
+    n = _stored_buckets(spark, path) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"core.fct_telemetry_{hashlib.md5(path.encode()).hexdigest()[:12]}_{n}"
+    ensure_namespace(spark, "core")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in feed.select(*FACT_COLUMNS).schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, ingest_date date) USING parquet "
+              f"CLUSTERED BY (reading_id) INTO {n} BUCKETS LOCATION '{path}/buckets={n}'")
+    return name, n
+
+
+def new_readings(dated: DataFrame, table: str, buckets: int) -> DataFrame:
+    """The readings of ``dated`` that the fact table lacks, each once, with the first day it arrived."""
+    stored = dated.sparkSession.table(table).select("reading_id")
+    dealt = dated.select(*FACT_COLUMNS, "ingest_date").repartition(buckets, "reading_id")
+    arrival = Window.partitionBy("reading_id").orderBy("ingest_date")
+    return (dealt.join(stored, "reading_id", "left_anti").withColumn("_nth", F.row_number().over(arrival))
+            .where("_nth = 1").select(*FACT_COLUMNS, "ingest_date"))
+
+
+def _merge(dated: DataFrame, path: str) -> int:
+    table, buckets = fact_table(dated, path)
+    inserted = Observation()
+    new_readings(dated, table, buckets).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    return inserted.get["rows"]
 
 
 def merge_day(spark: SparkSession, path: str, batch: DataFrame, day) -> int:
     """Merges one day's rows into the fact table at ``path``; returns the rows inserted.
 
-    Ids already stored are skipped and the new ones are added to that day's partition, so a
-    day may arrive in several batches and a repeated batch changes nothing.
+    Ids already stored are skipped, so a day may arrive in several batches and a repeated
+    batch changes nothing.
     """
-    fresh = batch.dropDuplicates(["reading_id"])
-    stored = _stored_ids(spark, path)
-    if stored is not None:
-        fresh = fresh.join(stored, "reading_id", "left_anti")
-    fresh = fresh.select(*FACT_COLUMNS).withColumn("ingest_date", F.lit(day).cast("date")).checkpoint(eager=True)
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").partitionBy("ingest_date").parquet(path)
-    return n
-
-
-def merge_backlog(feed: DataFrame, path: str) -> None:
+    return _merge(batch.withColumn("ingest_date", F.lit(day).cast("date")), path)
+
+
+def merge_backlog(feed: DataFrame, path: str) -> int:
     """Merges every day of ``feed`` into the stored table in one distributed write, as successive
-    daily merges would: ids already stored are skipped, and each new reading is added to the
-    partition of the first day it arrived. Range partitioning on (day, id) spreads a day
-    holding a large share of the rows over several tasks."""
-    stored = _stored_ids(feed.sparkSession, path)
-    if stored is not None:
-        feed = feed.join(stored, "reading_id", "left_anti")
-    dated = feed.withColumn("ingest_date", utc_date(F.col("ingested_at")))
-    first = dated.groupBy("reading_id").agg(F.min("ingest_date").alias("ingest_date"))
-    rows = dated.join(first, ["reading_id", "ingest_date"], "left_semi").dropDuplicates(["reading_id"])
-    (rows.select(*FACT_COLUMNS, "ingest_date").repartitionByRange("ingest_date", "reading_id")
-     .write.mode("append").partitionBy("ingest_date").parquet(path))
+    daily merges would; returns the rows inserted.
+
+    Days merged before are compared again, which completes a merge that was cut short.
+    """
+    return _merge(feed.withColumn("ingest_date", utc_date(F.col("ingested_at"))), path)
 
 
 def merge_report(feed: DataFrame) -> DataFrame:
