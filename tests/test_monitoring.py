@@ -1,17 +1,22 @@
 """Histories of readings, drift, monthly quality and calibration of scores."""
 
+import dataclasses
 import random
 
 import pytest
+from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
 
 from support import assert_same, duck
 from wearline.operators.calibration import calibrated
+from wearline.operators.known_features import known_features
 from wearline.plans import facts, histories, monitoring, monitoring_sql, telemetry
+from wearline.spec import DEFAULT_SPEC
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [(histories.reading_history, monitoring_sql.READING_HISTORY_SQL),
+                                      (histories.point_in_time_features, monitoring_sql.FEATURES_ON_ARRIVAL_SQL),
                                       (monitoring.fleet_drift, monitoring_sql.FLEET_DRIFT_SQL),
                                       (monitoring.release_monitoring, monitoring_sql.RELEASE_MONITORING_SQL)])
 def test_job_matches_sql(spark, data_root, data, job, sql):
@@ -26,6 +31,19 @@ def test_current_readings_are_keyed_by_engine_cycle(spark, sf0001):
     assert current.count() == current.select(*histories.ENGINE_CYCLE).distinct().count() == cycles
 
 
+@pytest.mark.parametrize("cycles", [3, 40])
+@pytest.mark.parametrize("disorder", [0, 30])
+def test_features_on_arrival_do_not_depend_on_ranges(spark, sf0001, cycles, disorder):
+    # Arrival times are moved at random, so that frames reach far back and across ranges.
+    moved = F.timestamp_micros(F.unix_micros("ingested_at") + F.hash("reading_id") % (disorder * 86_400_000_000 + 1))
+    feed = telemetry.telemetry(spark, sf0001).withColumn("ingested_at", moved)
+    short = dataclasses.replace(DEFAULT_SPEC, range_cycles=cycles)
+    one, other = (known_features(feed, spec).toPandas().sort_values("reading_id", ignore_index=True)
+                  for spec in (DEFAULT_SPEC, short))
+    assert one.revised.any()
+    assert_frame_equal(one, other)
+
+
 def hull_slopes(items):
     """Slopes of the greatest convex curve below the running totals of sorted (score, pos, neg)."""
     points = [(0, 0)]

@@ -1,13 +1,14 @@
-"""Readings as they were known at each moment: dated versions of every engine cycle."""
+"""Readings as they were known at each moment: dated versions of engine cycles, features on arrival."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearline.operators.known_features import known_features
 from wearline.plans.telemetry import telemetry
 from wearline.sources.tables import save_table
-from wearline.spec import MEASURES
+from wearline.spec import DEFAULT_SPEC, MEASURES, TelemetrySpec
 
 ENGINE_CYCLE = ("source", "engine_id", "cycle")
 
@@ -39,3 +40,10 @@ def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
         *ENGINE_CYCLE, "reading_id", *MEASURES, F.col("valid_from").alias("ingested_at"))
     save_table(current, "core", "fct_current_telemetry", range_by=ENGINE_CYCLE, sort_by=ENGINE_CYCLE)
     return versions.drop(*MEASURES)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Writes and returns every reading's features as an alert service saw them when it arrived."""
+    order = [*spec.keys, *spec.order]
+    return save_table(known_features(telemetry(spark, data_dir), spec), "feature_store", "fs_features_on_arrival",
+                      range_by=order, sort_by=order)

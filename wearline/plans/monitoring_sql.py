@@ -9,6 +9,30 @@ SELECT reading_id, source, engine_id, cycle, row_number() OVER w AS version, ing
 FROM r WINDOW w AS (PARTITION BY source, engine_id, cycle ORDER BY ingested_at, reading_id)
 """
 
+FEATURES_ON_ARRIVAL_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (reading_id) *, max(cycle) OVER (PARTITION BY source, engine_id) life FROM engine_cycles),
+pairs AS (
+  SELECT a.reading_id, b.hpc_outlet_temp t, b.physical_core_speed s, b.bypass_ratio y,
+         b.ingested_at <= a.ingested_at known, row_number() OVER (all_rows) nth,
+         row_number() OVER (PARTITION BY a.reading_id, b.ingested_at <= a.ingested_at
+                            ORDER BY b.cycle DESC, b.reading_id DESC) nth_known
+  FROM r a JOIN r b ON a.source = b.source AND a.engine_id = b.engine_id
+    AND (b.cycle < a.cycle OR b.cycle = a.cycle AND b.reading_id <= a.reading_id)
+  WINDOW all_rows AS (PARTITION BY a.reading_id ORDER BY b.cycle DESC, b.reading_id DESC)),
+frames AS (
+  SELECT reading_id, avg(t) FILTER (known AND nth_known <= 5) hpc_temp_ma_5,
+         avg(s) FILTER (known AND nth_known <= 5) core_speed_ma_5,
+         avg(y) FILTER (known AND nth_known <= 5) bypass_ratio_ma_5,
+         stddev_samp(t) FILTER (known AND nth_known <= 5) hpc_temp_std_5,
+         stddev_samp(s) FILTER (known AND nth_known <= 5) core_speed_std_5,
+         coalesce(bool_or(NOT known) FILTER (nth <= 5), false) revised
+  FROM pairs GROUP BY reading_id)
+SELECT reading_id, source, engine_id, cycle, least(life - cycle, 130) target_rul, hpc_outlet_temp,
+       physical_core_speed, bypass_ratio, frames.* EXCLUDE (reading_id)
+FROM r JOIN frames USING (reading_id)
+"""
+
 
 def _values(table: str) -> str:
     return f"""
