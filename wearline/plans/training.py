@@ -92,6 +92,11 @@ def _scored_test(model: PipelineModel, rows: DataFrame, label: str) -> DataFrame
     return B.score(model, test.select("reading_id", label, *DEFAULT_SPEC.features), "score")
 
 
+def scored_sample(model: PipelineModel, sample: DataFrame) -> DataFrame:
+    """The input sample stored with a release, with the probabilities its model gives now."""
+    return B.score(model, sample, "score").select(*sample.columns, "score")
+
+
 def _train_v1(spark: SparkSession, data_dir: str, rows: DataFrame, spec: TelemetrySpec) -> list[dict]:
     reg = registry(spark, data_dir)
     sample = splits.input_sample(rows, spec)
@@ -103,7 +108,7 @@ def _train_v1(spark: SparkSession, data_dir: str, rows: DataFrame, spec: Telemet
         reg.log_model(model, name, "v1", {k: q[k] for k in ("recall", "precision", "f1", "f2")},
                       {"framework": "spark_gbt", "horizon": str(spec.horizon(label))},
                       f"{label} classifier, horizon {spec.horizon(label)} cycles, weighted",
-                      list(spec.features), importances=B.importances(model), input_example=sample)
+                      list(spec.features), importances=B.importances(model), input_example=scored_sample(model, sample))
         return {"target": label, "model_name": name, "model_version": "v1",
                 "pos_weight": facts["pos_weight"], **{k: q[k] for k in
                 ("tp", "fp", "fn", "tn", "precision", "recall", "f1", "f2")}}
@@ -253,7 +258,7 @@ def threshold_tuned_release(spark: SparkSession, data_dir: str, spec: TelemetryS
         reg.log_model(model, MODEL_NAMES[label], "v1_1", tuned,
                       {"framework": "spark_gbt", "horizon": str(spec.horizon(label))},
                       f"{label} classifier retrained deeper; threshold tuned for F2",
-                      list(spec.features), importances=B.importances(model), input_example=sample)
+                      list(spec.features), importances=B.importances(model), input_example=scored_sample(model, sample))
         return (label, tuned["threshold"], tuned["f2"], tuned["recall"], tuned["precision"],
                 old["f2"], old["recall"], old["precision"])
 
@@ -289,7 +294,7 @@ def strategy_comparison(spark: SparkSession, data_dir: str, spec: TelemetrySpec
                            "strategy": champ["strategy"]},
                           f"champion of the imbalance comparison ({champ['strategy']})",
                           list(spec.features), importances=B.importances(champ["model"]),
-                          input_example=splits.input_sample(rows, spec))
+                          input_example=scored_sample(champ["model"], splits.input_sample(rows, spec)))
     return spark.createDataFrame(out, "target string, strategy string, train_rows bigint, threshold double, "
                                       "f2 double, recall double, precision double, is_best boolean")
 

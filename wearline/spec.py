@@ -57,6 +57,7 @@ ZERO_FILLED_FEATURES: tuple[str, ...] = ("hpc_temp_std_5", "core_speed_std_5")
 
 # Load pattern for staged train logs; the whole path must match, case-sensitively.
 TRAIN_FILE_PATTERN = r".*train_FD.*\.txt\.gz"
+TEST_FILE_PATTERN = r".*test_FD.*\.txt\.gz"
 
 # Tandem targets: label name -> horizon in cycles.
 TARGETS: tuple[tuple[str, int], ...] = (("early_warning", 50), ("critical_action", 15))
