@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from support import assert_same, duck
 from wearline.operators.calibration import calibrated
 from wearline.operators.known_features import known_features
-from wearline.plans import facts, histories, monitoring, monitoring_sql, telemetry
+from wearline.plans import facts, histories, ingest, monitoring, monitoring_sql, telemetry
 from wearline.spec import DEFAULT_SPEC
 
 
@@ -31,6 +31,13 @@ def test_current_readings_are_keyed_by_engine_cycle(spark, sf0001):
     assert current.count() == current.select(*histories.ENGINE_CYCLE).distinct().count() == cycles
 
 
+def test_loads_of_feed_and_logs_keep_each_others_tables(spark, sf0001):
+    readings = telemetry.core_build(spark, sf0001).count()
+    lines = ingest.layered_refresh(spark, sf0001).where("table_name = 'fct_telemetry'").first()["rows"]
+    assert spark.table("core.fct_feed_readings").count() == readings
+    assert spark.table("core.fct_telemetry").count() == lines
+
+
 @pytest.mark.parametrize("cycles", [3, 40])
 @pytest.mark.parametrize("disorder", [0, 30])
 def test_features_on_arrival_do_not_depend_on_ranges(spark, sf0001, cycles, disorder):

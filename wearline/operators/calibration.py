@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import null_ratio
-from wearline.operators.ranking import with_value_range
+from wearline.operators.ranking import ranges_for, with_value_range
 from wearline.session import checkpoint_dir
 
 
@@ -45,14 +45,15 @@ def _pooled(df: DataFrame, part: Sequence[str], order: str, out: str) -> DataFra
     return df.groupBy(*part).applyInPandas(pool, f"{types}, `{out}` double")
 
 
-def calibrated(counts: DataFrame, group_cols: Sequence[str], score: str, ranges: int = 64) -> DataFrame:
+def calibrated(counts: DataFrame, group_cols: Sequence[str], score: str, ranges: int | None = None) -> DataFrame:
     """Adds ``probability`` to one row per (group, distinct score) with its ``pos`` and ``neg`` records.
 
     Probabilities never fall as the score rises and have the least squared distance to the labels.
     """
     groups = list(group_cols)
     checkpoint_dir(counts.sparkSession)
-    local = _pooled(with_value_range(counts, groups, score, ranges), [*groups, "_range"], score, "_low").checkpoint()
+    ranged = with_value_range(counts, groups, score, ranges or ranges_for(counts.count()))
+    local = _pooled(ranged, [*groups, "_range"], score, "_low").checkpoint()
     pools = local.groupBy(*groups, "_low").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     whole = _pooled(pools, groups, "_low", "_pool")
     shares = whole.groupBy(*groups, "_pool").agg(

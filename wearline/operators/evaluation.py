@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import f_beta, null_ratio, ratio, valid_score
-from wearline.operators.ranking import descending_running_totals
+from wearline.operators.ranking import descending_running_totals, ranges_for
 from wearline.session import checkpoint_dir
 
 # Threshold grid: t = i / 100 for i = 5 .. 94 (0.95 excluded).
@@ -122,7 +122,7 @@ def _curve_points(df: DataFrame, group_cols: Sequence[str], label: str, score: s
 
 def curve_points(counts: DataFrame, group_cols: Sequence[str], score: str) -> DataFrame:
     """Running positives and negatives at or above each distinct score, with group totals."""
-    cum = descending_running_totals(counts, group_cols, score, ["pos", "neg"])
+    cum = descending_running_totals(counts, group_cols, score, ["pos", "neg"], ranges_for(counts.count()))
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     return cum.join(totals, list(group_cols), "inner")
 

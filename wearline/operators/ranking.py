@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one task orders by itself, and the most ranges whose bounds every row is compared with.
+ROWS_PER_RANGE, MOST_RANGES = 500_000, 4096
+
+
+def ranges_for(rows: int) -> int:
+    """Number of ranges that keeps a group's share of ``rows`` small enough for one task each."""
+    return min(max(1, -(-rows // ROWS_PER_RANGE)), MOST_RANGES)
+
+
 def _range_bounds(df: DataFrame, group_cols: Sequence[str], order_col: str, ranges: int) -> DataFrame:
     probs = [k / ranges for k in range(1, ranges)]
     return df.groupBy(*group_cols).agg(

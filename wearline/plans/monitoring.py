@@ -13,6 +13,7 @@ from wearline.operators.registry import identifier, metric, resolve
 from wearline.plans.backtest import GROUP, scored_records
 from wearline.plans.experiments import registry_entries
 from wearline.plans.facts import utc_date
+from wearline.session import checkpoint_dir
 from wearline.sources.tables import read_table, save_table
 from wearline.spec import MART_SENSORS
 
@@ -38,12 +39,14 @@ def fleet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     therefore summed up once, at its own values and those of all fleets, and each fleet looks
     its values up there.
     """
+    checkpoint_dir(spark)
     cell = [*CONDITION, "sensor"]
-    fleets = _sensor_values(read_table(spark, data_dir, "service_cycles"), "source")
-    history = _sensor_values(read_table(spark, data_dir, "engine_cycles")).where("value is not null")
+    # Every later step reads these counts, not the readings.
+    fleets = _sensor_values(read_table(spark, data_dir, "service_cycles"), "source").checkpoint()
+    history = _sensor_values(read_table(spark, data_dir, "engine_cycles")).where("value is not null").checkpoint()
     asked = fleets.where("value is not null")
     points = history.unionByName(asked.select(*cell, "value", F.lit(0).cast("bigint").alias("n"))) \
-        .groupBy(*cell, "value").agg(F.sum("n").alias("h"))
+        .groupBy(*cell, "value").agg(F.sum("n").alias("h")).checkpoint()
     past = descending_running_totals(points, cell, "value", ["h"])
     totals = history.groupBy(*cell).agg(F.sum("n").alias("history"))
     sizes = fleets.groupBy("source", *cell).agg(

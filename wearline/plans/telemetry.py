@@ -1,7 +1,8 @@
 """Jobs over the typed telemetry feed: core layer, lifespan mart and feature table.
 
 Each job takes a session and the folder holding the input tables, writes the tables
-its layer owns, and returns the result as a DataFrame.
+its layer owns, and returns the result as a DataFrame. Tables built from staged logs have
+other columns and other names, so neither load replaces the other's.
 """
 
 from __future__ import annotations
@@ -44,16 +45,16 @@ def core_build(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT
     engine and cycle, replacing both; returns the fact table."""
     sort_keys = [*spec.keys, *spec.order]
     facts = readings(spark, data_dir, spec, by_range=True).select(*FACT_COLUMNS)
-    fact = save_table(facts, "core", "fct_telemetry", sort_by=sort_keys)
+    fact = save_table(facts, "core", "fct_feed_readings", sort_by=sort_keys)
     dim = engine_dimension(spark, data_dir, spec)
-    save_table(dim, "core", "dim_engine", range_by=list(spec.keys), sort_by=list(spec.keys))
+    save_table(dim, "core", "dim_feed_engine", range_by=list(spec.keys), sort_by=list(spec.keys))
     return fact
 
 
 def lifespan_mart(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Writes and returns the lifespan mart: failure cycle, linear and capped RUL per reading."""
     mart = engine_ranges.lifespan_mart(telemetry(spark, data_dir), spec)
-    return save_table(mart, "marts", "mart_engine_lifespan", range_by=[*spec.keys, *spec.order],
+    return save_table(mart, "marts", "mart_feed_lifespan", range_by=[*spec.keys, *spec.order],
                       sort_by=[*spec.keys, *spec.order])
 
 
@@ -66,9 +67,9 @@ def feature_rows(spark: SparkSession, data_dir: str, spec: TelemetrySpec = DEFAU
 def feature_store_build(spark: SparkSession, data_dir: str,
                         spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Writes the predictive feature table sorted by engine and cycle and reports its rows."""
-    table = save_table(feature_rows(spark, data_dir, spec), "feature_store", "fs_predictive_features",
+    table = save_table(feature_rows(spark, data_dir, spec), "feature_store", "fs_feed_features",
                        range_by=[*spec.keys, *spec.order], sort_by=[*spec.keys, *spec.order])
-    log.info("feature_store.fs_predictive_features rows: %d", table.count())
+    log.info("feature_store.fs_feed_features rows: %d", table.count())
     return table
 
 
