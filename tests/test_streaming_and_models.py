@@ -71,6 +71,7 @@ def test_raw_ingest_stream_loads_each_line_once(spark, sf001):
     second = jobs.raw_ingest_stream(spark, sf001, "log_lines*.parquet")
     assert first.count() == second.count()
     assert_same(second, duck(sf001), ingest_sql.RAW_TRAIN_SQL)
+    assert spark.table("raw.raw_train_stream").count() == second.count()
 
 
 def _trend(spark, n_engines=60, life=80):

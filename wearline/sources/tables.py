@@ -77,6 +77,15 @@ def save_table(df: DataFrame, namespace: str, name: str, *,
     return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
 
 
+def show_folder(df: DataFrame, namespace: str, name: str, path: str, fmt: str = "parquet") -> None:
+    """Makes a folder that a job keeps adding to, and that ``df`` was read from, a catalog table."""
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    with _CATALOG_LOCK:
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt, schema=df.schema)
+
+
 def describe(df: DataFrame) -> list[tuple[int, str, str]]:
     """(position, column name, Spark SQL type name) of each column, in order."""
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
