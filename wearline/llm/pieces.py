@@ -63,7 +63,7 @@ class PieceEncoder(dict):
     string of a special token go to the library whole, which gives them that token's id.
     """
 
-    def __init__(self, path: str, limit: int = 1_200_000):
+    def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
