@@ -15,6 +15,7 @@ from wearline.llm.near_duplicates import close_pairs, drop_near_duplicates, near
 from wearline.llm.quality_model import grade_documents, keep_graded, ratings
 from wearline.llm.quality_rules import judge_documents, keep_good_documents
 from wearline.llm.sharding import lookup_table, place_documents, write_shards
+from wearline.llm.storage import written
 from wearline.llm.toxicity import score_toxicity
 from wearline.llm.url_filter import judge_urls
 
@@ -60,6 +61,19 @@ def test_close_pairs_connect_like_all_pairs(spark, crowded):
     assert groups(signed, map(tuple, rows)) == groups(signed, close)
 
 
+def test_postings_are_never_broadcast(spark, monkeypatch, tmp_path):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, label)
+
+    monkeypatch.setattr("wearline.llm.near_duplicates.written", noted)
+    spark.range(500).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "points"))
+    noted(close_pairs(spark.read.parquet(str(tmp_path / "points")), 4), "pairs")
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_groups_equal_brute_force(spark):
     def plain_print(text):
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

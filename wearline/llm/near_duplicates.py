@@ -76,6 +76,10 @@ def close_pairs(points: DataFrame, max_bits: int, crowded: int = 1000) -> DataFr
     pairing: each of their fingerprints is posted under all values within half the distance,
     and those that meet there are close to each other by construction. This finds every link
     of such a list with work in proportion to its length. ``max_bits`` must be 2, 4 or 6 for it.
+
+    Every fingerprint becomes dozens of postings, or thousands of near values, which Spark's
+    estimate of a table's size leaves out. Their joins are therefore merges at any size: a
+    broadcast would collect all of them in one place.
     """
     if max_bits not in (2, 4, 6):
         raise ValueError("max_bits must be 2, 4 or 6")
@@ -85,13 +89,13 @@ def close_pairs(points: DataFrame, max_bits: int, crowded: int = 1000) -> DataFr
     posted = (points.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
               .select("fingerprint", F.xxhash64("mask", fp.bitwiseAND(F.col("mask"))).alias("list")))
     shared = posted.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(posted.join(shared, "list"), "postings")
+    members = written(posted.join(shared.hint("merge"), "list"), "postings")
 
     short = members.where(F.col("n") <= crowded)
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
     verified = ((F.col("a.list") == F.col("b.list")) & (a < b) & (_shared_bytes(a, b) >= guaranteed)
                 & (F.bit_count(a.bitwiseXOR(b)) <= max_bits))
-    pairs = short.alias("a").join(short.alias("b"), verified).select(a.alias("a"), b.alias("b"))
+    pairs = short.alias("a").join(short.alias("b").hint("merge"), verified).select(a.alias("a"), b.alias("b"))
 
     flips = [_signed(sum(1 << k for k in chosen)) for size in range(max_bits // 2 + 1)
              for chosen in combinations(range(64), size)]
@@ -99,7 +103,7 @@ def close_pairs(points: DataFrame, max_bits: int, crowded: int = 1000) -> DataFr
             .select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
             .select("fingerprint", fp.bitwiseXOR(F.col("flip")).alias("value")))
     centres = near.groupBy("value").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n")).where("n > 1")
-    stars = near.join(centres, "value").where("fingerprint > first").select(F.col("first").alias("a"),
+    stars = near.join(centres.hint("merge"), "value").where("fingerprint > first").select(F.col("first").alias("a"),
                                                                             F.col("fingerprint").alias("b"))
     return pairs.union(stars).distinct()
 
@@ -108,7 +112,7 @@ def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
     """Every distinct fingerprint with its component and the smallest value of ``first`` among its rows."""
     points = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
     linked = connected_components(close_pairs(points.select("fingerprint"), max_bits))
-    return (points.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return (points.join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
 
 
@@ -144,4 +148,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     kept = (_rooted(prints, order, max_bits).groupBy("component").agg(F.min("first").alias("first"))
             .select(F.col("first.doc_id").alias(id_name), F.col("first.digest").alias(digest_name)))
     same = docs["doc_id"].eqNullSafe(kept[id_name]) & (digest == kept[digest_name])
-    return docs.join(kept, same).dropDuplicates([id_name, digest_name]).select(*docs.columns)
+    return docs.join(kept.hint("merge"), same).dropDuplicates([id_name, digest_name]).select(*docs.columns)
