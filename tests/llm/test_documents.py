@@ -74,6 +74,11 @@ def test_postings_are_never_broadcast(spark, monkeypatch, tmp_path):
     assert len(plans) == 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
 
 
+def test_documents_meet_their_groups_by_a_merge(spark):
+    found = near_duplicates(spark.createDataFrame([(k, prose(k, 30)) for k in range(20)], "doc_id long, text string"))
+    assert re.search(r"\w+Join", found._jdf.queryExecution().executedPlan().toString()).group() == "SortMergeJoin"
+
+
 def test_groups_equal_brute_force(spark):
     def plain_print(text):
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

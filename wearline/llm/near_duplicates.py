@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     rooted = _rooted(prints, F.col("doc_id"), max_bits)
     smallest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
     found = rooted.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Many copies make a small file of many rows, so file sizes must not choose this join.
+    return prints.join(found.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
