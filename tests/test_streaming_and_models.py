@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from support import assert_same, duck
 from wearline.ml import boosting as B
 from wearline.operators.features import rolling_features
+from wearline.plans import streams
 from wearline.streaming import jobs
 
 
@@ -74,6 +75,22 @@ def test_raw_ingest_stream_loads_each_line_once(spark, sf001):
     assert spark.table("raw.raw_train_stream").count() == second.count()
 
 
+def test_raw_ingest_stream_reads_a_table_of_several_files(spark, tmp_path):
+    lines = [("logs/train_FD001.txt.gz", n, f"{n} 1 0.5") for n in range(40)]
+    spark.createDataFrame(lines, "source string, line_no bigint, line string").repartition(3) \
+        .write.parquet(str(tmp_path / "log_lines.parquet"))
+    for _ in range(2):
+        assert sorted(r["line_no"] for r in streams.streaming_raw_ingest(spark, str(tmp_path)).collect()) == list(range(40))
+
+
+def test_rolling_stream_reads_a_table_of_several_files(spark, tmp_path):
+    feed = spark.range(40).selectExpr("id AS reading_id", "'fleet' AS source", "id % 2 AS engine_id", "id AS cycle",
+                                      "double(id * id) AS hpc_outlet_temp", "1D AS physical_core_speed", "2D AS bypass_ratio")
+    feed.repartition(3).write.parquet(str(tmp_path / "engine_cycles.parquet"))
+    got = streams.streaming_rolling_features(spark, str(tmp_path))
+    assert sorted(got.collect()) == sorted(rolling_features(feed).select(*got.columns).collect())
+
+
 def _trend(spark, n_engines=60, life=80):
     # Wear grows over the last 20 cycles; temperature and core speed carry it.
     rows = []
