@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from wearline.operators import neighbours
 from wearline.operators.neighbours import nearest_neighbours
 from wearline.operators.ranking import global_row_number
 from wearline.operators.resample import InfeasibleSample, smote, undersample
@@ -198,3 +200,17 @@ def test_smote_job_balances_the_classes(spark, sf0001):
     features = [c for c in rows.columns if c not in ("reading_id", "synthetic", "label")]
     assert len(made) and not rows[features].isna().any().any()
     assert ((made[features] >= real[features].min() - 1e-9) & (made[features] <= real[features].max() + 1e-9)).all().all()
+
+
+def test_neighbour_search_takes_more_tasks_for_more_points(spark, monkeypatch, tmp_path):
+    closest, folder = neighbours._closest, str(tmp_path)
+
+    def noted(*args):
+        open(f"{folder}/{TaskContext.get().partitionId()}", "w").close()
+        return closest(*args)
+
+    monkeypatch.setattr(neighbours, "_closest", noted)
+    monkeypatch.setattr(neighbours, "TASK_POINTS", 500, raising=False)
+    points = spark.range(4000).selectExpr("id", "double(id % 61) AS a", "double(id % 67) AS b")
+    assert nearest_neighbours(points, "id", ["a", "b"], k=2).count() == 8000
+    assert len(list(tmp_path.iterdir())) > 4
