@@ -202,7 +202,8 @@ def test_smote_job_balances_the_classes(spark, sf0001):
     assert ((made[features] >= real[features].min() - 1e-9) & (made[features] <= real[features].max() + 1e-9)).all().all()
 
 
-def test_neighbour_search_takes_more_tasks_for_more_points(spark, monkeypatch, tmp_path):
+@pytest.mark.parametrize("exact", [True, False])
+def test_neighbour_search_takes_more_tasks_for_more_points(spark, monkeypatch, tmp_path, exact):
     closest, folder = neighbours._closest, str(tmp_path)
 
     def noted(*args):
@@ -212,5 +213,5 @@ def test_neighbour_search_takes_more_tasks_for_more_points(spark, monkeypatch, t
     monkeypatch.setattr(neighbours, "_closest", noted)
     monkeypatch.setattr(neighbours, "TASK_POINTS", 500, raising=False)
     points = spark.range(4000).selectExpr("id", "double(id % 61) AS a", "double(id % 67) AS b")
-    assert nearest_neighbours(points, "id", ["a", "b"], k=2).count() == 8000
+    assert nearest_neighbours(points, "id", ["a", "b"], k=2, exact=exact).count() == 8000
     assert len(list(tmp_path.iterdir())) > 4
