@@ -171,6 +171,12 @@ def test_rules_match_plain_counts(spark):
     assert judge_documents(docs.limit(0), trusted).count() == 0
 
 
+def test_rules_compare_pairs_of_words(spark):
+    docs = spark.createDataFrame([(1, "red fox runs " * 1000), (2, "runs fox red " * 1000), (3, "red")], "doc_id long, text string")
+    found = {r.doc_id: r.log_ratio for r in judge_documents(docs, spark.createDataFrame([(1,)], "doc_id long")).collect()}
+    assert found[1] > 0.02 > -0.02 > found[2] and abs(found[3]) < 0.02
+
+
 @pytest.mark.parametrize("size, least_junk", [("sf0.001", 0), ("sf0.01", 0.8)])
 def test_rules_keep_clean_text_without_a_label(spark, data_root, size, least_junk):
     docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")

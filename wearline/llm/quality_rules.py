@@ -15,7 +15,7 @@ from wearline.llm.storage import free_name
 
 #: Characters that clean prose rarely has.
 SYMBOLS = "#*$%&|<>"
-#: Buckets that hashed n-grams are counted in; an n-gram is one word here.
+#: Buckets that hashed n-grams are counted in; n-grams are words and pairs of neighbouring words.
 BUCKETS = 1 << 16
 #: A document is kept if its n-grams are at least this likely under trusted text, as mean log ratio.
 LEAST_RATIO = -0.35
@@ -74,8 +74,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     })
 
 
-def bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+def bucket(*gram: Column) -> Column:
+    return F.pmod(F.xxhash64(*gram), F.lit(BUCKETS)).cast("int")
+
+
+def gram_buckets(tokens: Column) -> Column:
+    """The bucket of every word and of every two neighbouring words, repeats included."""
+    pairs = F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda w, i: bucket(F.get(tokens, i), w))
+    return F.concat(F.transform(tokens, lambda w: bucket(w)), pairs)
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
@@ -86,13 +92,13 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     with the corpus, so they are joined by a merge at any size and never broadcast. The ``BUCKETS``
     ratios, as many at any size of the corpus, become part of the next query.
 
-    Trusted counts are smoothed by ``BUCKETS`` more words that are spread as in all text. Little
+    Trusted counts are smoothed by ``BUCKETS`` more n-grams that are spread as in all text. Little
     trusted text then proves little: ratios are near 0, and all are 0 without any.
     """
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
     grams = (docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left")
              .select(words(F.col("text")).alias("tokens"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
-             .select(F.explode("tokens").alias("word"), "trusted").select(bucket(F.col("word")).alias("bucket"), "trusted"))
+             .select(F.explode(gram_buckets(F.col("tokens"))).alias("bucket"), "trusted"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("target"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").select("bucket", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("raw", "target")))
@@ -119,11 +125,11 @@ def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame, weights: Column) -> DataFrame:
-    total = F.aggregate("tokens", F.lit(0.0), lambda s, w: s + F.get(weights, bucket(w)))
+    total = F.aggregate(gram_buckets(F.col("tokens")), F.lit(0.0), lambda s, b: s + F.get(weights, b))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (text_statistics(docs.withColumn("tokens", words(F.col("text"))))
             .withColumn("base_failed", failed)
-            .withColumn("log_ratio", F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0))
+            .withColumn("log_ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(0.0))
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= LEAST_RATIO))
             .drop("tokens"))
 
