@@ -6,6 +6,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
+from wearline.ml import trees as growing
 from wearline.ml.trees import boosted, thresholds
 
 
@@ -27,3 +28,27 @@ def test_bins_hold_about_as_many_values():
     cuts = thresholds(np.arange(3200.0), 32)
     assert len(cuts) == 31 and set(np.diff(cuts)) <= {99.0, 100.0, 101.0}
     assert list(thresholds(np.array([1.0, 1.0, 3.0, np.nan]), 32)) == [2.0]
+
+
+@pytest.mark.parametrize("classes", [True, False])
+def test_two_levels_of_a_tree_take_one_job(spark, monkeypatch, classes):
+    draw, parts = np.random.default_rng(7), []
+    for _ in range(3):
+        x = draw.integers(0, 8, (4, 500)).astype(np.uint8)
+        y = x[0] * 2.0 + x[1] * x[2] + draw.normal(0, 3, 500)
+        parts.append((x, np.where(y > 25, 1.0, -1.0) if classes else y, draw.normal(0, 1, 500)))
+    rows, context = spark.sparkContext.parallelize(parts, 3), spark.sparkContext
+
+    def grown(group: str) -> tuple[dict, int]:
+        context.setJobGroup(group, group)
+        try:
+            tree = growing._grown(rows, 4, 8, 5, classes, 3.0)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return tree, len(context.statusTracker().getJobIdsForGroup(group))
+
+    together, jobs = grown(f"pairs of levels {classes}")
+    monkeypatch.setattr(growing, "MOST_SUMS", 0)
+    alone, most = grown(f"single levels {classes}")
+    assert (jobs, most) == (3, 5)
+    assert all(np.allclose(together[k], alone[k]) for k in alone)
