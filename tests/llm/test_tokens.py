@@ -126,3 +126,20 @@ def test_special_tokens_in_texts_get_the_librarys_ids(name):
     library, encoder = Tokenizer.from_file(path(name)), PieceEncoder(path(name))
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, encoder.dtype).tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_to_the_model_at_once(name):
+    encoder, sent = PieceEncoder(path(name)), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            sent.extend(pieces)
+            return library.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Watched()
+    text = "the caf\u00e9 stra\u00dfe, na\u00efve words 42 \u4f60\u597d e\u0301t\u00e9"
+    ids = np.frombuffer(encoder.encode([text])[0], encoder.dtype)
+    assert list(ids) == library.encode(text, add_special_tokens=False).ids
+    assert sorted(piece.strip() for piece in sent) == sorted([",", "42", "\u4f60\u597d", "e\u0301t\u00e9"])

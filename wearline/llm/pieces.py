@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,10 @@ PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 CROWDED = re.compile(f"[{SPACE}][{SPACE}]")
 #: Marks that never share a token with a letter before them (an apostrophe can).
 MARKS = ".,;:!?*#$%&|()"
+#: Small letters that no normalizer changes, and words of them.
+LETTERS = "abcdefghijklmnopqrstuvwxyz\u00df\u00e0\u00e1\u00e2\u00e3\u00e4\u00e5\u00e6\u00e7\u00e8\u00e9\u00ea\u00eb\u00ec" \
+          "\u00ed\u00ee\u00ef\u00f0\u00f1\u00f2\u00f3\u00f4\u00f5\u00f6\u00f8\u00f9\u00fa\u00fb\u00fc\u00fd\u00fe\u00ff"
+PLAIN = re.compile(f" ?[{LETTERS}]+")
 
 
 def batches(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
@@ -53,6 +58,19 @@ def _key(piece: str) -> str | tuple[str]:
     return piece[1:] if piece[0] == " " and piece[1:2] not in ("", "\n") else piece if piece[0] == "\n" else (piece,)
 
 
+def _alphabet(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model reads for a blank before a word and for each of ``LETTERS``; None if it may split or change such words."""
+    text = " " + LETTERS
+    if tokenizer.pre_tokenizer is None or tokenizer.normalizer and tokenizer.normalizer.normalize_str(text) != text:
+        return None
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    read = {letter: "".join(part for part, _ in split(letter)) for letter in LETTERS}
+    letters, whole = "".join(read.values()), split(text)
+    if len(whole) != 1 or not whole[0][0].endswith(letters) or [part for part, _ in split(LETTERS)] != [letters]:
+        return None
+    return str.maketrans(read | {" ": whole[0][0].removesuffix(letters)})
+
+
 class PieceEncoder(dict):
     """Token ids of a text as bytes, from the ids of its pieces.
 
@@ -72,24 +90,37 @@ class PieceEncoder(dict):
         self.limit = limit
         capital, small = self.tokenizer.encode_batch(["A", "a"], add_special_tokens=False)
         self.any_case = capital.ids == small.ids
+        self.model, self.alphabet = self.tokenizer.model, _alphabet(self.tokenizer)
 
     def _lowered(self, text: str | None) -> str | None:
         """The text in small letters if the tokenizer sees it so; a Greek sigma depends on its place."""
         return text.lower() if text and self.any_case and "\u03a3" not in text else text
 
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces. Plain words go to the model at once, since normalizing and splitting leaves them as they are."""
+        plain = [self.alphabet is not None and PLAIN.fullmatch(piece) is not None for piece in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([piece for piece, is_plain in zip(pieces, plain) if not is_plain],
+                                                       add_special_tokens=False))
+        tokenize, alphabet = self.model.tokenize, self.alphabet
+        ids = [[token.id for token in tokenize(piece.translate(alphabet))] if is_plain else next(others).ids
+               for piece, is_plain in zip(pieces, plain)]
+        data = np.array(list(chain.from_iterable(ids)), self.dtype).tobytes()
+        ends = (np.cumsum([len(some) for some in ids], dtype=np.int64) * self.dtype.itemsize).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
     def _learn(self, keys: set[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
         """Ids of new keys. Marks after a word are encoded apart, so the word may be known already."""
-        parts = {}
+        marked = {}
         for key in keys:
             piece = _piece(key)
-            stem = piece.rstrip(MARKS)
-            parts[key] = (_key(stem), (piece[len(stem):],)) if stem[-1:].isalpha() and stem != piece else (key,)
-        new = [part for part in set().union(*parts.values()) if part not in self]
-        encoded = self.tokenizer.encode_batch_fast([_piece(part) for part in new], add_special_tokens=False)
-        learned = {part: np.array(e.ids, self.dtype).tobytes() for part, e in zip(new, encoded)}
-        for key, some in parts.items():
-            if len(some) == 2:
-                learned[key] = b"".join([learned[part] if part in learned else self[part] for part in some])
+            if piece[-1:] in MARKS:
+                stem = piece.rstrip(MARKS)
+                if stem[-1:].isalpha():
+                    marked[key] = _key(stem), (piece[len(stem):],)
+        new = [part for part in (keys - marked.keys()).union(*marked.values()) if part not in self]
+        learned = dict(zip(new, self._ids([_piece(part) for part in new])))
+        for key, some in marked.items():
+            learned[key] = b"".join([learned[part] if part in learned else self[part] for part in some])
         return learned
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
